@@ -101,7 +101,10 @@ def start_states(df: DataFrame, group_cols: list[str], pos_col: str, o_col: str,
     base = df.withColumn("_chunk", F.floor(F.col(pos_col) / F.lit(chunk)).cast("long"))
     part = [*group_cols, "_chunk"]
     local = prefix_transitions(base, part, pos_col, o_col, i_col, "_lo", "_li", inclusive=False)
-    local = prefix_transitions(local, part, pos_col, o_col, i_col, "_co", "_ci", inclusive=True)
+    # the prefix including the row: apply the row's own transition after the earlier ones
+    own_o, own_i = F.col(o_col), F.col(i_col)
+    local = (local.withColumn("_co", F.when(F.col("_lo"), own_i).otherwise(own_o))
+             .withColumn("_ci", F.when(F.col("_li"), own_i).otherwise(own_o)))
     totals = local.groupBy(*part).agg(F.max_by(F.struct(F.col("_co").alias("o"), F.col("_ci").alias("i")),
                                                F.col(pos_col)).alias("_t"))
     totals = totals.select(*part, F.col("_t.o").alias("_to"), F.col("_t.i").alias("_ti"))
