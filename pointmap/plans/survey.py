@@ -82,12 +82,12 @@ def survey_pca_components(spark: SparkSession, root: str, k: int = 3) -> DataFra
 
 def survey_pca_scores_2d(spark: SparkSession, root: str) -> DataFrame:
     matrix, _ = survey_matrix(spark, root)
-    return pca_ops.pca(matrix, 2)
+    return pca_ops.pca(matrix, 2).select("row_id", "x", "y", "label")
 
 
 def survey_pca_scores_3d(spark: SparkSession, root: str) -> DataFrame:
     matrix, _ = survey_matrix(spark, root)
-    return pca_ops.pca(matrix, 3)
+    return pca_ops.pca(matrix, 3).select("row_id", "x", "y", "z", "label")
 
 
 def survey_pca_whitened(spark: SparkSession, root: str) -> DataFrame:
