@@ -1,0 +1,263 @@
+"""PCA projections of every valid saved PCA view, computed together as one set of Spark jobs.
+
+Each view reads one delimited resource. Rather than one pipeline per view, all views go through
+the same jobs keyed by ``view_id``: the typed cells of every file are joined with a small table
+of each view's features (one row per view and feature), preparation statistics and covariance
+blocks are grouped by view, the d x d eigen-solves (d is a view's feature count) run on the
+driver, and scores are one join with each view's loadings. The work grows with the cells, and
+what reaches the driver grows with the number of views and features, never with rows.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import hashlib
+import json
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from pointmap.functions.values import round_half_even
+from pointmap.operators import typeinfer
+from pointmap.operators.pca import fix_signs
+from pointmap.operators.prepare import parse_feature_list
+from pointmap.operators.sequence import dense_positions
+from pointmap.plans import files
+from pointmap.plans.embed import cache_key, store_root
+from pointmap.plans.views import settings_document, validate
+from pointmap.session import table
+
+MAX_ROWS = 50000
+MAX_CATEGORIES = 30
+SEED = 42
+
+
+def _view_settings(views: DataFrame, checked: DataFrame, resources: DataFrame) -> list[dict]:
+    ok = checked.where(F.col("valid") & (F.col("method") == "pca")).select("view_id", "n_components")
+    fmt = F.lower(F.col("format"))
+    active = resources.where((F.col("state") == "active") & fmt.isin("csv", "tsv")).select("resource_id")
+    rows = (views.join(ok, "view_id").join(active, "resource_id", "left_semi")
+            .select("view_id", "resource_id", "feature_columns", "color_by", "method_params",
+                    ok["n_components"].alias("nc"), views["method"], views["n_components"].alias("nc_text"))
+            .collect())
+    out = []
+    for r in rows:
+        params = json.loads(r["method_params"]) if r["method_params"] and r["method_params"].strip() else {}
+        k = params.get("n_components", 2)
+        if r["nc"] is not None:
+            k = int(r["nc"])
+        out.append({"view_id": r["view_id"], "resource_id": r["resource_id"],
+                    "features": parse_feature_list(r["feature_columns"]), "label": (r["color_by"] or "").strip() or None,
+                    "k": k, "whiten": bool(params.get("whiten", False)),
+                    "settings": {"method": r["method"], "method_params": r["method_params"],
+                                 "feature_columns": r["feature_columns"], "color_by": r["color_by"],
+                                 "n_components": r["nc_text"]}})
+    return out
+
+
+def _feature_specs(spark, settings: list[dict], columns: dict, levels: dict):
+    """One row per view and feature: (view_id, resource_id, idx, position, level); plus per-view
+    facts (numeric and categorical names, label position, k) for the driver."""
+    spec_rows, facts = [], {}
+    for s in settings:
+        cols = columns.get(s["resource_id"], [])
+        names = [c["name"] for c in cols]
+        listed = [f for f in s["features"] if f in names]
+        label_pos = next((c["position"] for c in cols if c["name"] == s["label"]), None) if s["label"] else None
+        label_name = s["label"] if label_pos is not None else None
+        numeric = [c for c in cols if c["type"] in ("bigint", "double") and (not listed or c["name"] in listed)]
+        cats = [c for c in cols if c["type"] not in ("bigint", "double") and c["name"] != label_name
+                and 1 < c["n_distinct"] <= MAX_CATEGORIES and (not listed or c["name"] in listed)]
+        idx = 0
+        for c in numeric:
+            spec_rows.append((s["view_id"], s["resource_id"], idx, c["position"], None))
+            idx += 1
+        for c in cats:
+            for lv in sorted(levels.get((s["resource_id"], c["position"]), [])):
+                spec_rows.append((s["view_id"], s["resource_id"], idx, c["position"], lv))
+                idx += 1
+        facts[s["view_id"]] = {**s, "numeric": [c["name"] for c in numeric], "categorical": [c["name"] for c in cats],
+                               "d": idx, "label_pos": label_pos, "label_name": label_name}
+    spec = spark.createDataFrame(spec_rows, "view_id string, resource_id string, idx int, position int, level string")
+    return spec, facts
+
+
+def _gram_by_view(batches):
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        out = []
+        for view, g in pdf.groupby("view_id"):
+            x = np.vstack(g["features"].to_numpy())
+            d = x.shape[1]
+            gram = x.T @ x
+            s = x.sum(axis=0)
+            ii, jj = np.triu_indices(d)
+            out.append(pd.DataFrame({"view_id": view, "i": np.concatenate([ii, np.arange(d), [-1]]),
+                                     "j": np.concatenate([jj, np.full(d, -1), [-1]]),
+                                     "v": np.concatenate([gram[ii, jj], s, [float(len(x))]])}))
+        yield pd.concat(out, ignore_index=True)
+
+
+def project_views(spark: SparkSession, views: DataFrame, resources: DataFrame, lines: DataFrame,
+                  decimals: int = 3) -> tuple[DataFrame, dict, dict]:
+    """(view_id, resource_id, row_id, x, y, z, label) for every valid PCA view, the per-view facts,
+    and the views that could not be projected with the reason."""
+    checked = validate(views)
+    settings = _view_settings(views, checked, resources)
+    used = {s["resource_id"] for s in settings}
+    res_used = resources.where(F.col("resource_id").isin(list(used))) if used else resources.limit(0)
+    p, fields, types = files._typed(lines, res_used)
+    fields = fields.persist(StorageLevel.MEMORY_AND_DISK)
+    nd = typeinfer.distinct_values(fields)
+    col_rows = types.join(nd, ["resource_id", "position"], "left").collect()
+    columns: dict = {}
+    for r in col_rows:
+        columns.setdefault(r["resource_id"], []).append(
+            {"position": r["position"], "name": r["name"], "type": r["type"], "n_distinct": r["n_distinct"] or 0})
+    for v in columns.values():
+        v.sort(key=lambda c: c["position"])
+    small = [(r["resource_id"], r["position"]) for r in col_rows if r["n_distinct"] and r["n_distinct"] <= MAX_CATEGORIES]
+    levels: dict = {}
+    if small:
+        keys = spark.createDataFrame(small, "resource_id string, position int")
+        for r in (fields.join(keys, ["resource_id", "position"]).where(F.col("value").isNotNull())
+                  .select("resource_id", "position", "value").distinct().collect()):
+            levels.setdefault((r["resource_id"], r["position"]), []).append(r["value"])
+    spec, all_facts = _feature_specs(spark, settings, columns, levels)
+    facts = {v: f for v, f in all_facts.items() if f["numeric"] and f["d"] >= 2}
+    spec = spec.where(F.col("view_id").isin(list(facts))) if facts else spec.limit(0)
+
+    # rows used: every record, or the md5 sample of MAX_ROWS when a file is larger
+    records = p["records"].select("resource_id", "record_no")
+    key = F.md5(F.concat(F.lit(f"{SEED}:"), F.col("record_no").cast("string")))
+    w = Window.partitionBy("resource_id").orderBy(key, F.col("record_no"))
+    sampled = records.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= MAX_ROWS).drop("_r")
+
+    cells = fields.join(sampled, ["resource_id", "record_no"], "left_semi").join(spec, ["resource_id", "position"])
+    num = F.when(F.col("level").isNull(), F.trim(F.col("value")).try_cast("double"))
+    raw = F.when(F.col("level").isNull(), F.when(~F.isnan(num), num)).otherwise(
+        F.when(F.col("value") == F.col("level"), 1.0).otherwise(0.0))
+    cells = cells.select("view_id", "resource_id", "record_no", "idx", raw.alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = cells.groupBy("view_id", "idx").agg(
+        F.count("v").alias("n"), F.avg("v").alias("m"), F.var_pop("v").alias("var"), F.min("v").alias("lo"),
+        F.max("v").alias("hi"), F.count_if(F.abs(F.col("v")) == F.lit(float("inf"))).alias("n_inf"),
+        F.count(F.lit(1)).alias("rows"))
+    scale_rows, bad = [], set()
+    for r in stats.collect():
+        if r["n_inf"]:
+            bad.add(r["view_id"])
+        mean = float(r["m"]) if r["m"] is not None else 0.0
+        var = float(r["var"] or 0.0) * r["n"] / max(r["rows"], 1)
+        const = r["n"] == 0 or r["lo"] == r["hi"]
+        scale_rows.append((r["view_id"], r["idx"], mean, 0.0 if const or var <= 0 else math.sqrt(var)))
+    scaling = spark.createDataFrame(scale_rows, "view_id string, idx int, mean double, scale double")
+    z = cells.join(scaling, ["view_id", "idx"]).select(
+        "view_id", "resource_id", "record_no", "idx",
+        F.when(F.col("scale") > 0, (F.coalesce(F.col("v"), F.col("mean")) - F.col("mean")) / F.col("scale"))
+        .otherwise(0.0).alias("z"))
+    matrix = z.groupBy("view_id", "resource_id", "record_no").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("idx", "z"))), lambda s: s["z"]).alias("features"))
+    matrix = matrix.where(~F.col("view_id").isin(list(bad))) if bad else matrix
+    matrix = matrix.persist(StorageLevel.MEMORY_AND_DISK)
+
+    grams = matrix.select("view_id", "features").mapInPandas(_gram_by_view, "view_id string, i long, j long, v double")
+    entries: dict = {}
+    for r in grams.groupBy("view_id", "i", "j").agg(F.sum("v").alias("v")).collect():
+        entries.setdefault(r["view_id"], {})[(r["i"], r["j"])] = r["v"]
+    load_rows = []
+    for view, e in entries.items():
+        f = facts[view]
+        d = f["d"]
+        n = int(e[(-1, -1)])
+        s = np.array([e[(i, -1)] for i in range(d)])
+        g = np.zeros((d, d))
+        for (i, j), v in e.items():
+            if i >= 0 and j >= 0:
+                g[i, j] = g[j, i] = v
+        mean = s / n
+        cov = (g - n * np.outer(mean, mean)) / max(n - 1, 1)
+        vals, vecs = np.linalg.eigh(cov)
+        order = np.argsort(vals)[::-1]
+        vals, vecs = np.clip(vals[order], 0, None), vecs[:, order].T
+        k = f["k"]
+        if isinstance(k, float) and 0 < k < 1:
+            total = float(np.trace(cov))
+            cum = np.cumsum(vals / total) if total > 0 else np.zeros_like(vals)
+            above = np.nonzero(cum > k)[0]
+            k = int(above[0]) + 1 if len(above) else d
+        k = max(1, min(int(k), n, d, 3))
+        comps = fix_signs(vecs[:k])
+        weights = []
+        for c, var in zip(comps, vals[:k]):
+            sc = (1.0 / math.sqrt(var) if var >= 1e-12 else 0.0) if f["whiten"] else 1.0
+            weights.append((list(map(float, c * sc)), float(mean @ c * sc)))
+        f.update(n_used=n, k=k)
+        load_rows.append((view, [w for w, _ in weights], [o for _, o in weights]))
+    loads = spark.createDataFrame(load_rows, "view_id string, w array<array<double>>, off array<double>")
+    j = matrix.join(loads, "view_id")
+
+    def axis(i: int):
+        dotp = F.aggregate(F.zip_with(F.col("features"), F.col("w")[i], lambda a, b: a * b), F.lit(0.0),
+                           lambda acc, x: acc + x) - F.col("off")[i]
+        return F.when(F.size("w") > i, round_half_even(dotp, decimals))
+
+    pts = j.select("view_id", "resource_id", F.col("record_no").alias("row_id"), axis(0).alias("x"),
+                   axis(1).alias("y"), axis(2).alias("z"))
+    label_keys = [(v, f["resource_id"], f["label_pos"]) for v, f in facts.items() if f["label_pos"] is not None]
+    if label_keys:
+        lk = spark.createDataFrame(label_keys, "view_id string, resource_id string, position int")
+        labels = fields.join(lk, ["resource_id", "position"]).select(
+            "view_id", "resource_id", F.col("record_no").alias("row_id"), F.col("value").alias("label"))
+        pts = pts.join(labels, ["view_id", "resource_id", "row_id"], "left")
+    else:
+        pts = pts.withColumn("label", F.lit(None).cast("string"))
+    failed = {v: "infinite values in a feature column" for v in bad}
+    failed.update({v: "no numeric column or fewer than 2 features" for v in all_facts if v not in facts})
+    facts = {v: f for v, f in facts.items() if v in entries}
+    return pts, facts, failed
+
+
+def store_views(spark: SparkSession, pts: DataFrame, facts: dict, root: str, ttl_seconds: int = 3600) -> DataFrame:
+    """Write every view's points and result row to the store; returns the result rows."""
+    now = dt.datetime.now(dt.timezone.utc)
+    rows, keys = [], []
+    for view, f in facts.items():
+        signature = hashlib.sha256(settings_document(**f["settings"]).encode("utf-8")).hexdigest()
+        ck = cache_key(f["resource_id"], view, signature)
+        keys.append((view, ck))
+        meta = {"method": "pca", "method_params": {"n_components": f["k"], "whiten": f["whiten"], "random_state": SEED},
+                "prepare_info": {"n_rows_original": f["n_used"], "n_rows_used": f["n_used"],
+                                 "numeric_columns": f["numeric"], "categorical_columns": f["categorical"],
+                                 "n_features": f["d"]}}
+        rows.append((ck, f["resource_id"], view, signature, "pca", f["k"], f["label_name"], f["n_used"], f["n_used"],
+                     json.dumps(meta, sort_keys=True), now, ttl_seconds))
+    res = spark.createDataFrame(rows, "cache_key string, resource_id string, view_id string, signature string, "
+                                      "method string, n_components int, label_name string, n_rows_used bigint, "
+                                      "n_rows_original bigint, meta_json string, created_at timestamp, ttl_seconds int")
+    kdf = spark.createDataFrame(keys, "view_id string, cache_key string")
+    p = dense_positions(pts.join(kdf, "view_id"), ["cache_key"], "row_id", "point_index")
+    p = p.select("cache_key", F.col("point_index").cast("int"), "row_id", "x", "y", "z", "label")
+    for df, name in ((p, "points"), (res, "results")):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cache_key").parquet(
+            f"{root}/{name}")
+    return res
+
+
+def embed_view_pca(spark: SparkSession, root: str) -> DataFrame:
+    """Project every valid PCA view of the catalogue, store the results, return the points."""
+    views = table(spark, root, "resource_views")
+    pts, facts, failed = project_views(spark, views, table(spark, root, "portal_resources"),
+                                       table(spark, root, "file_lines"))
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    root_dir = store_root(spark)
+    store_views(spark, pts, facts, root_dir)
+    spark.createDataFrame(sorted(failed.items()), "view_id string, reason string").write.mode("overwrite").parquet(
+        f"{root_dir}/failed_views")
+    return pts
+
