@@ -261,3 +261,51 @@ def embed_view_pca(spark: SparkSession, root: str) -> DataFrame:
         f"{root_dir}/failed_views")
     return pts
 
+
+
+def refresh_store(spark: SparkSession, views: DataFrame, resources: DataFrame, lines: DataFrame,
+                  results_df: DataFrame, points_df: DataFrame, changes: DataFrame, store: str,
+                  as_of=None) -> DataFrame:
+    """Recompute the stored results of valid views without a live entry and upsert them.
+
+    The work list is derived from the store itself, so a stopped run resumes by running again:
+    views refreshed before the stop now have live entries and drop out. Returns one row per view
+    of the work list: (view_id, method, outcome, reason).
+    """
+    from pointmap.plans import results as results_plan
+    kwargs = {} if as_of is None else {"as_of": as_of}
+    status = results_plan.entry_status(results_df, views, resources, changes, **kwargs)
+    todo = results_plan.views_needing_refresh_of(validate(views), status, resources)
+    todo_rows = todo.select("view_id", "method").collect()
+    pca_ids = [r["view_id"] for r in todo_rows if r["method"] == "pca"]
+    refreshed, failed = set(), {}
+    if pca_ids:
+        pts, facts, failed = project_views(spark, views.where(F.col("view_id").isin(pca_ids)), resources, lines)
+        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+        store_views(spark, pts, facts, store)
+        refreshed = set(facts)
+    report = []
+    for r in todo_rows:
+        v, m = r["view_id"], r["method"]
+        if v in refreshed:
+            report.append((v, m, "refreshed", None))
+        elif v in failed:
+            report.append((v, m, "failed", failed[v]))
+        elif m == "pca":
+            report.append((v, m, "failed", "resource is not an active delimited file"))
+        else:
+            report.append((v, m, "pending", f"{m} views are not refreshed in batch"))
+    return spark.createDataFrame(report, "view_id string, method string, outcome string, reason string")
+
+
+def refresh_result_store(spark: SparkSession, root: str) -> DataFrame:
+    """Seed a store from the stored results, refresh what needs it, and report per view."""
+    import uuid
+    store = f"{store_root(spark)}-refresh-{uuid.uuid4().hex}"
+    res = table(spark, root, "cached_results")
+    pts = table(spark, root, "cached_points")
+    for df, name in ((pts, "points"), (res, "results")):
+        df.write.mode("overwrite").partitionBy("cache_key").parquet(f"{store}/{name}")
+    return refresh_store(spark, table(spark, root, "resource_views"), table(spark, root, "portal_resources"),
+                         table(spark, root, "file_lines"), spark.read.parquet(f"{store}/results"),
+                         spark.read.parquet(f"{store}/points"), table(spark, root, "resource_changes"), store)
