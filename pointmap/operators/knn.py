@@ -38,7 +38,8 @@ def _block_topk(k: int, margin: int = 8):
 
     Squared distances come from one matrix product; the ``k + margin`` smallest per query are
     re-measured exactly and sorted by (distance, dst). A query whose k-th distance is tied with
-    more rows than that window holds is re-done over all of its tied rows.
+    more rows than that window holds is re-done over all of its tied rows. Queries that carry a
+    ``bound`` (their k-th distance found so far) only get candidates within it.
     """
 
     def run(key, queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
@@ -49,6 +50,7 @@ def _block_topk(k: int, margin: int = 8):
         m = _features(members["features"])
         qid = queries["row_id"].to_numpy(np.int64)
         mid = members["row_id"].to_numpy(np.int64)
+        bounds = queries["bound"].to_numpy(np.float64) if "bound" in queries.columns else None
         m2 = (m * m).sum(axis=1)
         outs = []
         step = max(1, int(4_000_000 // max(len(m), 1)))
@@ -78,6 +80,9 @@ def _block_topk(k: int, margin: int = 8):
                 dst[r, : len(o)] = mid[cand][o]
                 dist[r, : len(o)] = ex[o]
             keep = np.isfinite(dist)
+            if bounds is not None:
+                b = bounds[s:s + step][:, None]
+                keep &= dist <= b * (1 + 1e-9) + 1e-12
             outs.append(pd.DataFrame({"src": np.repeat(ib, dist.shape[1])[keep.ravel()],
                                       "dst": dst.ravel()[keep.ravel()], "dist": dist.ravel()[keep.ravel()]}))
         return pd.concat(outs, ignore_index=True) if outs else empty
@@ -124,7 +129,7 @@ def _extra_cells(pivots: np.ndarray, radius: np.ndarray):
                 row[list(probed)] = False
                 cells.append(list(map(int, np.nonzero(row)[0])))
             yield pd.DataFrame({"row_id": pdf["row_id"].to_numpy(np.int64), "features": pdf["features"],
-                                "cells": cells})
+                                "bound": bound, "cells": cells})
 
     return run
 
@@ -132,8 +137,9 @@ def _extra_cells(pivots: np.ndarray, radius: np.ndarray):
 def _route(queries: DataFrame, cells_col: str, blocks: list[int]) -> DataFrame:
     """One row per (query, cell, block) for every cell listed in ``cells_col``."""
     nb = F.array(*[F.lit(int(b)) for b in blocks])
-    q = queries.select("row_id", "features", F.explode(cells_col).alias("cell"))
-    return q.select("row_id", "features", "cell",
+    extra = ["bound"] if "bound" in queries.columns else []
+    q = queries.select("row_id", "features", *extra, F.explode(cells_col).alias("cell"))
+    return q.select("row_id", "features", *extra, "cell",
                     F.explode(F.sequence(F.lit(0), F.element_at(nb, F.col("cell") + 1) - 1)).alias("block"))
 
 
@@ -180,6 +186,7 @@ def knn_graph(matrix: DataFrame, k: int = 15, exact: bool = True, cell_size: int
     bounded = assigned.join(bound, F.col("row_id") == F.col("src"), "left").select(
         "row_id", "features", "probe_cells",
         F.when(F.coalesce(F.col("_found"), F.lit(0)) >= want, F.col("_kth")).otherwise(F.lit(float("inf"))).alias("bound"))
-    extra = bounded.mapInPandas(_extra_cells(pivots, radius), "row_id long, features array<double>, cells array<int>")
+    extra = bounded.mapInPandas(_extra_cells(pivots, radius),
+                                "row_id long, features array<double>, bound double, cells array<int>")
     second = _search(_route(extra, "cells", blocks), members, k)
     return _rank(first.unionByName(second), k)
