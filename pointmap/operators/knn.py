@@ -177,15 +177,16 @@ def knn_graph(matrix: DataFrame, k: int = 15, exact: bool = True, cell_size: int
     nb = F.array(*[F.lit(int(b)) for b in blocks])
     members = assigned.select("row_id", "features", "cell",
                               F.pmod(F.xxhash64("row_id"), F.element_at(nb, F.col("cell") + 1)).cast("int").alias("block"))
-    first = _search(_route(assigned, "probe_cells", blocks), members, k)
-    if not exact:
-        return _rank(first, k)
-    first = first.persist(StorageLevel.MEMORY_AND_DISK)
+    first = _search(_route(assigned, "probe_cells", blocks), members, k).persist(StorageLevel.MEMORY_AND_DISK)
     want = min(k, n - 1)
     bound = _rank(first, k).groupBy("src").agg(F.max("dist").alias("_kth"), F.count(F.lit(1)).alias("_found"))
     bounded = assigned.join(bound, F.col("row_id") == F.col("src"), "left").select(
         "row_id", "features", "probe_cells",
         F.when(F.coalesce(F.col("_found"), F.lit(0)) >= want, F.col("_kth")).otherwise(F.lit(float("inf"))).alias("bound"))
+    if not exact:
+        # rows whose probed cells held fewer than k others search the remaining cells too, so
+        # every row still gets min(k, n - 1) neighbours
+        bounded = bounded.where(F.col("bound") == F.lit(float("inf")))
     extra = bounded.mapInPandas(_extra_cells(pivots, radius),
                                 "row_id long, features array<double>, bound double, cells array<int>")
     second = _search(_route(extra, "cells", blocks), members, k)

@@ -236,3 +236,13 @@ def test_tsne_layout_separates_clusters(spark, block_size):
     pos = np.array([got[r[0]] for r in rows])
     assert np.isfinite(pos).all()
     assert _neighbour_label_accuracy(pos, [r[2] for r in rows]) >= 0.95
+
+
+def test_knn_approximate_always_fills_k(spark):
+    m, rows = _clusters(spark, n_per=10)
+    got = knn_ops.knn_graph(m, 8, exact=False, cell_size=2, probes=1).collect()
+    per = {}
+    for r in got:
+        per.setdefault(r.src, set()).add(r.dst)
+    assert len(per) == len(rows)
+    assert all(len(v) == 8 for v in per.values())
