@@ -350,10 +350,18 @@ def category_vocabulary(df: DataFrame, cols: list[str], max_levels: int | None =
     return {c: sorted(v) for c, v in out.items()}
 
 
-def moments(df: DataFrame, feats: list[tuple[str, Column]]) -> list[dict]:
-    """Mean, population std, min, max, counts and infinity counts of each raw feature, one pass."""
+def moments(df: DataFrame, feats: list[tuple[str, Column]], indicators=()) -> list[dict]:
+    """Mean, population std, min, max, counts and infinity counts of each raw feature, one pass.
+
+    Features named in ``indicators`` are 0/1 and never missing, so one sum gives all of their
+    moments; that keeps the aggregate small when there are many levels.
+    """
     aggs = []
-    for i, (_, e) in enumerate(feats):
+    flags = set(indicators)
+    for i, (name, e) in enumerate(feats):
+        if name in flags:
+            aggs.append(F.sum(e).alias(f"s{i}"))
+            continue
         fin = F.when(is_finite(e), e)
         aggs += [
             F.count(e).alias(f"n{i}"),
@@ -366,7 +374,15 @@ def moments(df: DataFrame, feats: list[tuple[str, Column]]) -> list[dict]:
     aggs.append(F.count(F.lit(1)).alias("rows"))
     row = df.agg(*aggs).collect()[0]
     out = []
+    rows = int(row["rows"])
     for i, (name, _) in enumerate(feats):
+        if name in flags:
+            ones = float(row[f"s{i}"] or 0.0)
+            p = ones / rows if rows else 0.0
+            out.append({"name": name, "n": rows, "mean": p if rows else None, "var": p * (1.0 - p),
+                        "min": 0.0 if ones < rows else 1.0, "max": 1.0 if ones > 0 else 0.0, "n_inf": 0,
+                        "rows": rows})
+            continue
         out.append({
             "name": name, "n": int(row[f"n{i}"] or 0), "mean": row[f"m{i}"], "var": row[f"v{i}"],
             "min": row[f"lo{i}"], "max": row[f"hi{i}"], "n_inf": int(row[f"inf{i}"] or 0),
@@ -438,7 +454,7 @@ def standardize_long(df: DataFrame, numeric: list[str], categorical: list[str],
 def fit_model(df: DataFrame, id_col: str, label: str | None, numeric: list[str], categorical: list[str],
               levels: dict[str, list[str]]) -> FeatureModel:
     feats = raw_feature_columns(df, numeric, categorical, levels)
-    stats = moments(df, feats)
+    stats = moments(df, feats, indicators=[n for n, _ in feats[len(numeric):]])
     means, scales = fit_scaling(stats)
     return FeatureModel(id_col=id_col, label=label, numeric=numeric, categorical=categorical, levels=levels,
                         names=[n for n, _ in feats], means=means, scales=scales)
@@ -473,8 +489,8 @@ def feature_matrix(df: DataFrame, id_col: str = "row_id", label=None, features=N
     if cands:
         est = estimate_distinct(used, cands)
         small = [c for c in cands if est[c] <= 3 * max_categories + 10]
-        vocab = category_vocabulary(used.withColumnRenamed(id_col, "row_id") if id_col != "row_id" else used,
-                                    small, max_categories)
+        # the estimate already bounds every remaining column to about 3 x max_categories levels
+        vocab = category_vocabulary(used.withColumnRenamed(id_col, "row_id") if id_col != "row_id" else used, small)
         for c in cands:
             lv = vocab.get(c)
             if lv is not None and 1 < len(lv) <= max_categories:
