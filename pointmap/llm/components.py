@@ -1,0 +1,34 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pointmap.llm.tables import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label every node of ``links`` (a, b) with the smallest node that it reaches: node, root.
+
+    Each round ties larger neighbours, then smaller ones, to the smallest node in reach, until the links are
+    stars. Rounds grow with the logarithm of a component's length. Nodes without links are not listed.
+    """
+    links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = large.where("a <> b").distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(lowest, "a")
+        small = small.select("a", F.col("m").alias("b")).unionByName(
+            small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct()
+        links = materialize(small)
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == state:
+            break
+        state = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

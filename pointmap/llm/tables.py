@@ -1,0 +1,20 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from pointmap.session import checkpoint_dir
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
+
+    This cuts the lineage, survives lost executors, and tells Spark the table's real size, so joins
+    broadcast it only when it is small.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
