@@ -109,20 +109,24 @@ def revealing_terms(rows: DataFrame, threshold: float = 0.9, min_contexts: int =
                          F.least(F.col("s.start"), F.lit(reach)))
     context = F.concat(before, F.lit(" \n "), F.substring(F.col("text"), F.col("s.end") + 1, F.lit(reach)))
     seen = materialize(seen.select("row_key", F.lower("s.value").alias("entity"), context.alias("context")))
-    pairs = (seen.select("row_key", "entity", F.xxhash64("context").alias("context_id"),
-                         F.explode(_terms(F.col("context"))).alias("term"))
-             .groupBy("entity", "term")
+    near = seen.select("row_key", "entity", F.xxhash64("context").alias("context_id"), F.explode(_terms(F.col("context"))).alias("term"))
+    pairs = (near.groupBy("entity", "term")
              .agg(F.count_distinct("context_id").alias("n_contexts"), F.count_distinct("row_key").alias("n_both"))
              .where(F.col("n_contexts") >= min_contexts))
     entities = seen.groupBy("entity").agg(F.count_distinct("row_key").alias("n_entity"))
-    pairs = materialize(pairs.join(entities, "entity"))
+    beside = near.groupBy("term").agg(F.count_distinct("row_key").alias("n_near"))
+    n_rows = F.lit(float(rows.count()))
+
+    def tells(n_term: str) -> Column:
+        information = F.log(n_rows / F.col("n_entity"))
+        return (information > 0) & (F.log(n_rows * F.col("n_both") / (F.col(n_term) * F.col("n_entity"))) >= threshold * information)
+
+    # A term is in at least the documents that have it beside an identifier, so most common words go before any count.
+    pairs = materialize(pairs.join(entities, "entity").join(beside, "term").where(tells("n_near")))
     holders = materialize(rows.select("row_key", F.explode(_terms(F.col("text"))).alias("term"))
                           .join(pairs.select("term").distinct(), "term").distinct())
     counts = holders.groupBy("term").agg(F.count("*").alias("n_term"))
-    n_rows = F.lit(float(rows.count()))
-    information = F.log(n_rows / F.col("n_entity"))
-    pmi = F.log(n_rows * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
-    telling = pairs.join(counts, "term").where((information > 0) & (pmi >= threshold * information))
+    telling = pairs.join(counts, "term").where(tells("n_term"))
     return holders.join(telling.select("term").distinct(), "term")
 
 
