@@ -37,7 +37,7 @@ def held_out(doc_id: Column) -> Column:
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> dict[int, float]:
     """Weights learned from the labelled documents among ``docs`` that are not held out."""
     labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

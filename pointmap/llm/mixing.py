@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pointmap.llm.tables import materialize
 
-#: Words that point to a topic; a document has the topic with most of them, ties in this order.
+#: Words that point to a topic; a document has the topic with most different ones, ties in this order.
 TOPICS = {
     "contact": ["address", "call", "contact", "email", "mail", "phone", "tel"],
     "legal": ["copyright", "licence", "license", "licensed", "permission", "reserved", "rights", "warranty"],
@@ -29,24 +29,20 @@ OTHER = "other"
 
 
 def with_topic(docs: DataFrame, text: Column, topics: dict[str, list[str]] | None = None) -> DataFrame:
-    """Add ``topic``: the one whose words occur most often in ``text``, or "other"."""
-    topics = topics or TOPICS
-    pattern = r"(?i)\b(?:" + "|".join(sorted({w for words in topics.values() for w in words})) + r")\b"
-    docs = docs.withColumn("topic_words", F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.lower))
-    counts = [F.struct(_n_among("topic_words", words).alias("n"), F.lit(-place).alias("place"), F.lit(name).alias("name"))
-              for place, (name, words) in enumerate(topics.items())]
-    best = F.when(F.size("topic_words") > 0, F.array_max(F.array(*counts))["name"]).otherwise(OTHER)
+    """Add ``topic``: the one of which ``text`` holds most different words, or "other"."""
+    lists = {name: F.array(*[F.lit(w) for w in words]) for name, words in (topics or TOPICS).items()}
+    docs = docs.withColumn("topic_words", F.array_intersect(F.split(F.lower(text), "[^a-z]+"), F.concat(*lists.values())))
+    ranked = [F.struct(F.size(F.array_intersect("topic_words", words)).alias("n"), F.lit(-place).alias("place"), F.lit(name).alias("name"))
+              for place, (name, words) in enumerate(lists.items())]
+    best = F.when(F.size("topic_words") > 0, F.array_max(F.array(*ranked))["name"]).otherwise(OTHER)
     return docs.withColumn("topic", best).drop("topic_words")
 
 
-def _n_among(found: str, words: list[str]) -> Column:
-    return F.size(F.filter(found, lambda w: w.isin(words)))
-
-
 def _margins(docs: DataFrame, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.withColumn("mix_source", F.coalesce("source", F.lit(""))).withColumn("mix_lang", F.coalesce("lang", F.lit("")))
-    return with_topic(docs, text).withColumn("tokens", F.regexp_count(text, F.lit(r"\S+")).cast("long"))
+    breaks = F.size(F.split(text, " ")) + F.size(F.split(text, "\n")) - 1
+    return with_topic(docs, text).withColumn("tokens", F.when(text == "", 0).otherwise(breaks).cast("long"))
 
 
 def rake(cells: DataFrame, targets: dict[str, dict[str, float]], flatten: float, rounds: int) -> DataFrame:

@@ -4,7 +4,7 @@ Features are the distinct words, word beginnings (so that inflected forms count
 with one word between them of a whole text, hashed into 2**bits places. Each shard of the labelled rows is learned by FTRL-proximal gradient steps: every
 coordinate has its own learning rate, and the L1 term keeps most weights at exactly 0. The shards' weights
 are averaged, so learning spreads over the cluster and what reaches the driver is one short vector of at
-most 2**bits weights, however many rows were labelled.
+most 2**bits weights. Learning reads about ``max_rows`` labelled rows, chosen by a hash of their id; scoring reads all.
 
 Nulls and empty texts are scored from the intercept alone. Rows without a label are not learned from; a text
 labelled twice counts twice. With no labelled rows every score is 0.5. Repeated rows get equal scores, and
@@ -93,6 +93,13 @@ def fit_toxicity(labelled: DataFrame, bits: int = 20, rows_per_shard: int = 8192
     return {r.place: r.weight for r in parts.groupBy("place").agg((F.sum("weight") / shards).alias("weight")).collect()}
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """The texts of about ``max_rows`` of the ``labels`` (doc_id, label), found without moving the other documents."""
+    share = min(1.0, max_rows / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def toxicity_score(text: Column, weights: dict[int, float], bits: int = 20) -> Column:
     """Probability that ``text`` is toxic."""
     at, values = np.array(list(weights), np.int64), np.array(list(weights.values()))
