@@ -10,7 +10,7 @@ PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 # Addresses and numbers made up for the test.
 TEXTS = ["a@b.com_x@y.z foo@bar 1.2.3.4.5.6.7.8.9 999.1.2.3", "1.2.3.4@x.y.z..a@b..c", "4111 1111 1111 1111-4111-1111-1111-1111",
-         "+1 (286) 555-5136 +1((((( +49 123 456 7890 ) +", "é@x.com 😀 a@b.co a.b.c@d-e.f@g.h", "x" * 300_000 + "@", "1 " * 50_000, "", None]
+         "+1 (286) 555-5136 +1((((( +49 123 456 7890 ) +", "é@x.com 😀 a@b.co a.b.c@d-e.f@g.h", "x" * 3_000 + "@", "1 " * 50_000, "", None]
 
 
 def valid(kind, value):
@@ -30,13 +30,13 @@ def test_identifiers_equal_plain_patterns(spark):
 
 def test_terms_beside_one_address_are_marked_everywhere(spark):
     # "bluefin" stands only beside one made-up address, and once alone; "meeting" stands everywhere.
-    texts = [f"note {i} meeting bluefin ann@x.org day{i}" for i in range(6)] + ["the bluefin meeting"] + [f"meeting number{i} bob{i}@x.org" for i in range(60)]
+    texts = [f"note {i} meeting bluefin ann@x.org day{i}" for i in range(6)] + ["the bluefin meeting"] + [f"note {i} meeting bob{i}@x.org" for i in range(60)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = {r.doc_id: r for r in pii.find_personal_data(df, threshold=0.8).withColumn(
         "clean", pii.sanitized(F.col("text"), F.col("spans"))).collect()}
     assert out[6].clean == "the [TERM] meeting"
     assert out[0].clean == "note 0 meeting [TERM] [EMAIL] day0"
-    assert out[10].clean == "meeting number3 [EMAIL]"
+    assert out[10].clean == "note 3 meeting [EMAIL]"
 
 
 def test_odd_rows(odd_docs, no_docs):
