@@ -39,11 +39,14 @@ class PreparationError(ValueError):
 
 
 def parse_feature_list(features) -> list[str]:
-    """A feature list given as a Python list, a JSON array text, or a comma separated text."""
+    """A feature list given as a Python list, a JSON array text, or a comma separated text.
+
+    Names in a Python list are taken as they are; white space around names in a text is dropped.
+    """
     if features is None:
         return []
     if isinstance(features, (list, tuple)):
-        items = list(features)
+        return list(dict.fromkeys(str(f) for f in features if f is not None and f != ""))
     else:
         text = str(features).strip()
         if not text:

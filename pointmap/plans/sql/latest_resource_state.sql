@@ -1,17 +1,11 @@
--- The catalogue with the change log applied in event-time order (ties: larger change_id last).
-WITH ev AS (SELECT DISTINCT * FROM resource_changes),
-last_ev AS (
-  SELECT resource_id, arg_max(action, (changed_at, change_id)) AS action, max(changed_at) AS last_change_at
-  FROM ev GROUP BY resource_id
-),
-last_url AS (
-  SELECT resource_id, arg_max(new_url, (changed_at, change_id)) AS url
-  FROM ev WHERE action = 'update' AND new_url IS NOT NULL GROUP BY resource_id
+-- The catalogue with the last event of each resource applied (event-time order, ties: larger change_id last).
+WITH last_ev AS (
+  SELECT * FROM resource_changes
+  QUALIFY row_number() OVER (PARTITION BY resource_id ORDER BY changed_at DESC, change_id DESC) = 1
 )
 SELECT coalesce(p.resource_id, l.resource_id) AS resource_id,
-       coalesce(u.url, p.url) AS url,
+       coalesce(CASE WHEN l.action = 'update' THEN l.new_url END, p.url) AS url,
        CASE WHEN l.action = 'delete' THEN 'deleted' WHEN l.action = 'update' THEN 'active' ELSE p.state END AS state,
-       l.last_change_at
+       l.changed_at AS last_change_at
 FROM portal_resources p
 FULL OUTER JOIN last_ev l ON p.resource_id = l.resource_id
-LEFT JOIN last_url u ON u.resource_id = coalesce(p.resource_id, l.resource_id)
