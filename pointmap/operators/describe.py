@@ -159,21 +159,22 @@ def color_by_category(points: DataFrame, key: str = "cache_key", palette_size: i
                          F.pmod(F.col("_rank") - 1, F.lit(palette_size)).cast("int").alias("color_index"))
 
 
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+INFINITY_PATTERN = r"(?i)^\s*[+-]?inf(inity)?\s*\z"
 
 
 def color_by_value(points: DataFrame, key: str = "cache_key", low=RAMP_LOW, high=RAMP_HIGH) -> DataFrame:
-    """(key, point_index, position, color) for embeddings whose labels are all finite numbers.
+    """(key, point_index, position, color) for embeddings whose labels are all numbers or infinities.
 
-    position is (v - lo) / (hi - lo) over the embedding's label range, 0.5 for a zero-width range,
-    null for a null label; color is the #rrggbb blend of the two ramp ends.
+    position is (v - lo) / (hi - lo) over the embedding's range of finite labels, 0.5 for a zero-width range,
+    null for a null or infinite label; color is the #rrggbb blend of the two ramp ends.
     """
     p = points.select(key, "point_index", "label")
     numeric = F.col("label").rlike(NUMBER_PATTERN)
     value = F.when(numeric, F.col("label").cast("double"))
-    p = p.withColumn("_v", value)
+    p = p.withColumn("_v", F.when(F.abs(value) < float("inf"), value))
     ok = p.groupBy(key).agg(
-        F.count_if(F.col("label").isNotNull() & (~numeric | F.col("_v").isNull() | (F.abs(F.col("_v")) == F.lit(float("inf"))))).alias("_bad"),
+        F.count_if(~numeric & ~F.col("label").rlike(INFINITY_PATTERN)).alias("_bad"),
         F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     ok = ok.where(F.col("_bad") == 0).drop("_bad")
     j = p.join(ok, key)

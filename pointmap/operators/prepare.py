@@ -239,7 +239,7 @@ def _sample_key(id_col: str, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 
-def sample_predicate(df: DataFrame, id_col: str = "row_id", max_rows: int = 50000, seed: int = 42,
+def sample_predicate(df: DataFrame, id_col: str = "row_id", max_rows: int = 0, seed: int = 42,
                      n_rows: int | None = None) -> Column | None:
     """A row filter selecting exactly ``max_rows`` rows, or None when every row is kept.
 
@@ -271,9 +271,9 @@ def sample_predicate(df: DataFrame, id_col: str = "row_id", max_rows: int = 5000
     return (key < F.lit(bkey)) | ((key == F.lit(bkey)) & (F.col(id_col) <= F.lit(bid)))
 
 
-def sample_rows(df: DataFrame, id_col: str = "row_id", max_rows: int = 50000, seed: int = 42,
+def sample_rows(df: DataFrame, id_col: str = "row_id", max_rows: int = 0, seed: int = 42,
                 n_rows: int | None = None) -> DataFrame:
-    """Exactly ``max_rows`` rows, uniform without replacement, or every row of a smaller table."""
+    """Exactly ``max_rows`` rows, uniform without replacement, or every row of a smaller table or where it is 0."""
     pred = sample_predicate(df, id_col, max_rows, seed, n_rows)
     return df if pred is None else df.where(pred)
 
@@ -463,7 +463,7 @@ def fit_model(df: DataFrame, id_col: str, label: str | None, numeric: list[str],
                         names=[n for n, _ in feats], means=means, scales=scales)
 
 
-def feature_matrix(df: DataFrame, id_col: str = "row_id", label=None, features=None, max_rows: int = 50000,
+def feature_matrix(df: DataFrame, id_col: str = "row_id", label=None, features=None, max_rows: int = 0,
                    max_categories: int = 30, enable_categorical: bool = True, seed: int = 42,
                    persist: bool = True) -> tuple[DataFrame, FeatureModel]:
     """Prepare the projection input: sample, label, select, encode, impute and standardise.

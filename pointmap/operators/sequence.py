@@ -4,7 +4,8 @@ A window ``partitionBy(group).orderBy(pos)`` sends every row of a group to one t
 fatal when one group (one file, one stored result) holds a large share of the table. Here the
 order is cut into fixed-width chunks: each chunk is summed on its own, the chunk totals (a few
 rows per group) are turned into offsets, and each row adds its offset to a window that only
-spans its chunk. Work per task is bounded by the chunk width, whatever the group size.
+spans its chunk. Work per task is bounded by the chunk width, whatever the group size. Rows are dealt out by group
+and chunk explicitly: a window accepts rows that lie together by group alone, as an earlier join may have left them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,21 @@ from pyspark.sql.window import Window
 DEFAULT_CHUNK = 1 << 16
 
 
+def chunk_of(pos_col: str, chunk: int) -> Column:
+    return F.floor(F.col(pos_col) / F.lit(chunk)).cast("long")
+
+
+def join_group_facts(df: DataFrame, facts: DataFrame, group_col: str, pos_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Inner join of long groups with ``facts`` (one row per group) on group and chunk.
+
+    A join on the group alone would bring all rows of a long group to one task where ``facts`` is too large to
+    broadcast. Here the facts are copied to the group's chunks, and each chunk meets its own copy.
+    """
+    keyed = df.withColumn("_chunk", chunk_of(pos_col, chunk))
+    chunks = keyed.select(group_col, "_chunk").distinct().join(facts, group_col)
+    return keyed.join(chunks, [group_col, "_chunk"]).drop("_chunk")
+
+
 def running_sum(df: DataFrame, group_cols: list[str], pos_col: str, value: Column, out_col: str,
                 chunk: int = DEFAULT_CHUNK, inclusive: bool = True) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` over rows of the same group with a smaller ``pos_col``
@@ -24,7 +40,7 @@ def running_sum(df: DataFrame, group_cols: list[str], pos_col: str, value: Colum
     """
     chunk_col = "_chunk"
     v = "_val"
-    base = df.withColumn(chunk_col, F.floor(F.col(pos_col) / F.lit(chunk)).cast("long")).withColumn(v, value)
+    base = df.withColumn(chunk_col, chunk_of(pos_col, chunk)).withColumn(v, value).repartition(*group_cols, chunk_col)
     totals = base.groupBy(*group_cols, chunk_col).agg(F.sum(v).alias("_chunk_total"))
     wc = Window.partitionBy(*group_cols).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_chunk_total").over(wc), F.lit(0))).drop("_chunk_total")
@@ -49,7 +65,7 @@ def running_max(df: DataFrame, group_cols: list[str], pos_col: str, value: Colum
     :func:`running_sum`)."""
     chunk_col = "_chunk"
     v = "_val"
-    base = df.withColumn(chunk_col, F.floor(F.col(pos_col) / F.lit(chunk)).cast("long")).withColumn(v, value)
+    base = df.withColumn(chunk_col, chunk_of(pos_col, chunk)).withColumn(v, value).repartition(*group_cols, chunk_col)
     totals = base.groupBy(*group_cols, chunk_col).agg(F.max(v).alias("_chunk_max"))
     wc = Window.partitionBy(*group_cols).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_prior", F.max("_chunk_max").over(wc)).drop("_chunk_max")
@@ -98,8 +114,8 @@ def start_states(df: DataFrame, group_cols: list[str], pos_col: str, o_col: str,
     compose across the (few) chunks of a group, and the two are combined per row, so no task
     ever orders a whole group.
     """
-    base = df.withColumn("_chunk", F.floor(F.col(pos_col) / F.lit(chunk)).cast("long"))
     part = [*group_cols, "_chunk"]
+    base = df.withColumn("_chunk", chunk_of(pos_col, chunk)).repartition(*part)
     local = prefix_transitions(base, part, pos_col, o_col, i_col, "_lo", "_li", inclusive=False)
     # the prefix including the row: apply the row's own transition after the earlier ones
     own_o, own_i = F.col(o_col), F.col(i_col)

@@ -7,6 +7,8 @@ measured columns plus the habitat and wetness categories.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -15,7 +17,7 @@ from pyspark.sql.window import Window
 from pointmap.functions.values import is_finite
 from pointmap.operators import pca as pca_ops
 from pointmap.operators import prepare as prep
-from pointmap.session import table
+from pointmap.session import new_folder, table
 
 SURVEY_TABLE = "measurements"
 SURVEY_ID = "row_id"
@@ -67,8 +69,12 @@ def survey_standardized(spark: SparkSession, root: str) -> DataFrame:
     return prep.standardize_long(survey(spark, root), SURVEY_NUMERIC, ["habitat", "wet"], SURVEY_ID)
 
 
-def survey_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    matrix, _ = survey_matrix(spark, root)
+def survey_feature_matrix(spark: SparkSession, root: str, metadata_path: str | None = None) -> DataFrame:
+    """The prepared survey; rows used and original and the feature columns are written as one JSON line to
+    ``metadata_path`` (by default a new folder in the shared checkpoint folder)."""
+    matrix, model = survey_matrix(spark, root)
+    run = spark.createDataFrame([(json.dumps(model.metadata("prepare")["prepare_info"], sort_keys=True),)], "value string")
+    run.write.text(metadata_path or new_folder(spark, "run-metadata"))
     return matrix
 
 

@@ -30,7 +30,7 @@ from pointmap.operators.sequence import dense_positions
 from pointmap.plans import files
 from pointmap.plans.embed import cache_key, store_root
 from pointmap.plans.views import settings_document, validate
-from pointmap.session import table
+from pointmap.session import new_folder, table
 
 MAX_ROWS = 50000
 MAX_CATEGORIES = 30
@@ -191,7 +191,7 @@ def project_views(spark: SparkSession, views: DataFrame, resources: DataFrame, l
             cum = np.cumsum(vals / total) if total > 0 else np.zeros_like(vals)
             above = np.nonzero(cum > k)[0]
             k = int(above[0]) + 1 if len(above) else d
-        k = max(1, min(int(k), n, d, 3))
+        k = max(1, min(int(k), n, d))
         comps = fix_signs(vecs[:k])
         weights = []
         for c, var in zip(comps, vals[:k]):
@@ -202,13 +202,17 @@ def project_views(spark: SparkSession, views: DataFrame, resources: DataFrame, l
     loads = spark.createDataFrame(load_rows, "view_id string, w array<array<double>>, off array<double>")
     j = matrix.join(loads, "view_id")
 
+    def score(w, off):
+        dotp = F.aggregate(F.zip_with(F.col("features"), w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+        return round_half_even(dotp - off, decimals)
+
     def axis(i: int):
-        dotp = F.aggregate(F.zip_with(F.col("features"), F.col("w")[i], lambda a, b: a * b), F.lit(0.0),
-                           lambda acc, x: acc + x) - F.col("off")[i]
-        return F.when(F.size("w") > i, round_half_even(dotp, decimals))
+        return F.when(F.size("w") > i, score(F.get("w", F.lit(i)), F.get("off", F.lit(i))))
+
+    more = F.zip_with(F.slice("w", 4, F.size("w")), F.slice("off", 4, F.size("w")), score)
 
     pts = j.select("view_id", "resource_id", F.col("record_no").alias("row_id"), axis(0).alias("x"),
-                   axis(1).alias("y"), axis(2).alias("z"))
+                   axis(1).alias("y"), axis(2).alias("z"), more.alias("more"))
     label_keys = [(v, f["resource_id"], f["label_pos"]) for v, f in facts.items() if f["label_pos"] is not None]
     if label_keys:
         lk = spark.createDataFrame(label_keys, "view_id string, resource_id string, position int")
@@ -242,10 +246,10 @@ def store_views(spark: SparkSession, pts: DataFrame, facts: dict, root: str, ttl
                                       "n_rows_original bigint, meta_json string, created_at timestamp, ttl_seconds int")
     kdf = spark.createDataFrame(keys, "view_id string, cache_key string")
     p = dense_positions(pts.join(kdf, "view_id"), ["cache_key"], "row_id", "point_index")
-    p = p.select("cache_key", F.col("point_index").cast("int"), "row_id", "x", "y", "z", "label")
+    p = p.select("cache_key", F.col("point_index").cast("int"), "row_id", "x", "y", "z", "more", "label",
+                 F.lit(now).alias("created_at"))
     for df, name in ((p, "points"), (res, "results")):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cache_key").parquet(
-            f"{root}/{name}")
+        df.write.mode("append").partitionBy("cache_key").parquet(f"{root}/{name}")
     return res
 
 
@@ -255,11 +259,10 @@ def embed_view_pca(spark: SparkSession, root: str) -> DataFrame:
     pts, facts, failed = project_views(spark, views, table(spark, root, "portal_resources"),
                                        table(spark, root, "file_lines"))
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    root_dir = store_root(spark)
-    store_views(spark, pts, facts, root_dir)
-    spark.createDataFrame(sorted(failed.items()), "view_id string, reason string").write.mode("overwrite").parquet(
-        f"{root_dir}/failed_views")
-    return pts
+    store_views(spark, pts, facts, store_root(spark))
+    spark.createDataFrame(sorted(failed.items()), "view_id string, reason string").write.parquet(
+        new_folder(spark, "failed-views"))
+    return pts.drop("more")
 
 
 
@@ -305,7 +308,7 @@ def refresh_result_store(spark: SparkSession, root: str) -> DataFrame:
     res = table(spark, root, "cached_results")
     pts = table(spark, root, "cached_points")
     for df, name in ((pts, "points"), (res, "results")):
-        df.write.mode("overwrite").partitionBy("cache_key").parquet(f"{store}/{name}")
+        df.write.partitionBy("cache_key").parquet(f"{store}/{name}")
     return refresh_store(spark, table(spark, root, "resource_views"), table(spark, root, "portal_resources"),
                          table(spark, root, "file_lines"), spark.read.parquet(f"{store}/results"),
                          spark.read.parquet(f"{store}/points"), table(spark, root, "resource_changes"), store)
