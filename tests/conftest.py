@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
+from folders import data_root
 from pyspark.sql import SparkSession
 
 
-def data_root(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

@@ -16,7 +16,6 @@ from pointmap.operators import knn as knn_ops
 from pointmap.operators import layout as layout_ops
 from pointmap.operators import pca as pca_ops
 from pointmap.operators import prepare as prep
-from pointmap.operators.spectral import spectral_layout
 from pointmap.sources import delimited
 
 
@@ -215,7 +214,7 @@ def test_umap_layout_separates_clusters(spark, block_size):
     m, rows = _clusters(spark)
     knn = knn_ops.knn_graph(m, 14, cell_size=50)
     g = graph_ops.umap_fuzzy_graph(knn, 15)
-    start = spectral_layout(g, m, 2)
+    start = layout_ops.umap_start(g, m, 2, iterations=20)
     lay = layout_ops.umap_layout(m, g, start, 2, 0.1, 42, n_epochs=200, block_size=block_size, rounds=4)
     got = {r.row_id: r.y for r in lay.collect()}
     pos = np.array([got[r[0]] for r in rows])

@@ -7,7 +7,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from folders import data_root
 from pointmap.plans.catalogue import latest_data_change
 from pointmap.session import table
 from pointmap.streaming import changes as change_stream
