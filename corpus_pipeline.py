@@ -15,9 +15,8 @@ from pointmap.llm.jobs import toxicity_model
 from pointmap.llm.mixing import mix_documents
 from pointmap.llm.sharding import shard_documents
 from pointmap.llm.simhash import near_duplicates
-from pointmap.llm.tables import materialize
 from pointmap.llm.toxicity import toxicity_score
-from pointmap.session import table
+from pointmap.session import materialize, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
