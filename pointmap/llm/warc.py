@@ -25,8 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointmap.session import materialize
-from pointmap.session import checkpoint_dir
+from pointmap.session import checkpoint_dir, materialize
 
 INDEX = "id string, url string, digest string, record_type string, file string, offset long, length long"
 RECORD = "id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string"
