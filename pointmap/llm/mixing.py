@@ -26,6 +26,10 @@ TOPICS = {
     "technical": ["class", "def", "function", "import", "key", "password", "return", "secret", "token"],
 }
 OTHER = "other"
+#: Share of the tokens kept when no targets are given.
+KEEP = 0.8
+#: With targets, combinations with this share of the sample at most may fall short of them.
+SPARE = 0.01
 
 
 def with_topic(docs: DataFrame, text: Column, topics: dict[str, list[str]] | None = None) -> DataFrame:
@@ -67,12 +71,39 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], flatten: float,
     return cells.drop(*[f"{m}_aim" for m in margins])
 
 
+def sample_scale(raked: DataFrame, keep: float | None) -> float:
+    """The factor from a combination's weight per token to its probability, which is 1 at most.
+
+    With ``keep``, that share of all tokens with a weight is kept. Without it, the sample is as large as it can be while
+    combinations with at most ``SPARE`` of the weight would need more than all their documents.
+    """
+    total = raked.agg(F.sum(F.when(F.col("weight") > 0, F.col("tokens")))).first()[0]
+    if not total:
+        return 0.0
+    rate = F.col("weight") / F.col("tokens")
+    # Rates that differ by less than 0.2% count as one, so the number of steps has a fixed bound.
+    step = F.round(F.greatest(F.lit(-20.0), F.least(F.lit(20.0), F.log(rate * total))) * 500)
+    steps = (raked.where("weight > 0").groupBy(step.alias("step"))
+             .agg(F.sum("tokens").alias("tokens"), F.sum("weight").alias("weight"), F.max(rate).alias("most"), F.min(rate).alias("least"))
+             .orderBy(F.desc("step")).collect())
+    full, left = 0.0, sum(r.weight for r in steps)
+    spare = left * (1 - SPARE)
+    for r in steps:
+        if keep is None:
+            if left - r.weight < spare:
+                return 1 / r.most
+        elif (scale := (keep * total - full) / left) * r.most <= 1:
+            return scale
+        full, left = full + r.tokens, left - r.weight
+    return 1 / steps[-1].least
+
+
 def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, text_col: str = "text", id_col: str = "doc_id",
-                  flatten: float = 0.8, min_share: float = 0.001, rounds: int = 5) -> DataFrame:
+                  flatten: float = 0.8, keep: float | None = None, min_share: float = 0.001, rounds: int = 5) -> DataFrame:
     """Add topic, tokens, probability and selected to every document.
 
-    ``targets`` gives shares by value for ``source``, ``lang`` or ``topic``. The probabilities are as large as they can be
-    with no document repeated.
+    ``targets`` gives shares by value for ``source``, ``lang`` or ``topic``. ``keep`` is the share of tokens to keep, of those with
+    listed values; by default it is ``KEEP``, or with targets as much as meets them (see :func:`sample_scale`).
     """
     names = {"source": "mix_source", "lang": "mix_lang", "topic": "topic"}
     docs = _margins(docs.drop("topic", "tokens", "probability", "selected"), text_col)
@@ -85,8 +116,9 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
         pooled = F.coalesce("value", F.lit("(small)"))
         cells, docs = (x.join(F.broadcast(large), m, "left").withColumn(m, pooled).drop("value") for x in (cells, docs))
     cells = cells.groupBy(*names.values()).agg(F.sum("tokens").alias("tokens")).coalesce(1)
-    raked = rake(cells, {names[k]: v for k, v in (targets or {}).items()}, flatten, rounds)
-    rate = F.col("weight") / F.col("tokens")
-    rates = materialize(raked.withColumn("probability", rate / F.max(rate).over(Window.partitionBy())).drop("weight", "tokens"))
+    raked = materialize(rake(cells, {names[k]: v for k, v in (targets or {}).items()}, flatten, rounds))
+    scale = sample_scale(raked, KEEP if keep is None and not targets else keep)
+    probability = F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * scale)
+    rates = materialize(raked.withColumn("probability", probability).drop("weight", "tokens"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), id_col, text_col), 11) / F.lit(float(1 << 53))
     return docs.join(rates, list(names.values())).withColumn("selected", draw < F.col("probability")).drop("mix_source", "mix_lang")

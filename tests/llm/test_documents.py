@@ -37,6 +37,15 @@ def test_mixture_meets_its_targets(spark, odd_docs, no_docs):
     assert mix_documents(no_docs).count() == 0
 
 
+def test_a_rare_combination_leaves_the_sample_large(spark):
+    rows = [(i, "word " * 20, "en" if i % 4 else "de", f"s{i % 3}") for i in range(6000)] + [(6000, "word", "fr", "s3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = F.sum(F.col("tokens") * F.col("probability")) / F.sum("tokens")
+    assert abs(mix_documents(docs).agg(kept).first()[0] - 0.8) < 0.01
+    even = {"lang": {"en": 0.749, "de": 0.25, "fr": 0.001}}
+    assert mix_documents(docs, even).agg(kept).first()[0] > 0.8
+
+
 def test_shards_are_even_and_gapless(spark, odd_docs, no_docs):
     rows = [(i, ("copy " * 30) if i % 3 == 0 else f"text {i // 2} " * (i % 40)) for i in range(4000)]  # a third are copies
     docs = spark.createDataFrame(rows, "doc_id long, text string")
