@@ -1,12 +1,15 @@
 """Sampling a corpus to target shares of its sources, languages and topics.
 
 Iterative proportional fitting rakes the token weights of all combinations of source, language and topic: it scales
-them to the target shares of one margin after the other until all margins agree. A document is then kept with the
-probability that its combination calls for, decided by a hash of its id and text, so repeated runs choose alike.
+them to the target shares of one margin after the other until all margins agree. Every value has its own target, however
+small it is. A document is then kept with the probability that its combination calls for, decided by a hash of its id and
+text, so repeated runs choose alike.
 
 By default a value's target is its share of tokens raised to ``flatten`` and scaled to add up to 1, which evens out
 dominant values; explicit shares may be given instead, and values that they do not list are left out of the sample.
-Values below ``min_share`` of the tokens are raked as one group, which bounds the table of combinations.
+
+No document is repeated, so a combination can give all its documents and no more. The larger the sample, the more
+combinations are used up and the further it is from the targets; the kept share and the distance are logged.
 
 Null sources and languages form a value of their own, null texts have no tokens and weigh like one token, repeated rows share
 their fate, and an empty table gives no rows. All columns are kept, except those named like an added one.
@@ -14,7 +17,9 @@ their fate, and an empty table gives no rows. All columns are kept, except those
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointmap.session import materialize
@@ -30,6 +35,7 @@ OTHER = "other"
 KEEP = 0.8
 #: With targets, combinations with this share of the sample at most may fall short of them.
 SPARE = 0.01
+LOG = logging.getLogger(__name__)
 
 
 def with_topic(docs: DataFrame, text: Column, topics: dict[str, list[str]] | None = None) -> DataFrame:
@@ -49,26 +55,35 @@ def _margins(docs: DataFrame, text_col: str) -> DataFrame:
     return with_topic(docs, text).withColumn("tokens", F.when(text == "", 0).otherwise(breaks).cast("long"))
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float]], flatten: float, rounds: int) -> DataFrame:
-    """Add ``weight`` to ``cells`` (margin columns, tokens): token weights that meet the target share of every value."""
+def rake(cells: DataFrame, targets: dict[str, dict[str, float]], flatten: float, rounds: int) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Add ``weight`` to ``cells`` (margin columns, tokens): token weights that meet the target share of every value.
+
+    Also returns a table for each margin with the ``aim`` of its values.
+    """
     margins = [c for c in cells.columns if c != "tokens"]
-    everything = Window.partitionBy()
+    factors = {}
     for m in margins:
-        cells = cells.withColumn("own", F.sum("tokens").over(Window.partitionBy(m)))
         aim = F.pow("own", F.lit(flatten))
-        if m in targets:
+        if targets.get(m):
             shares = F.create_map(*[F.lit(x) for pair in targets[m].items() for x in pair])
             aim = F.coalesce(F.try_element_at(shares, F.col(m)), F.lit(0.0))
-        cells = cells.withColumn("aim", aim)
-        # Each cell carries its part of the value's aim, so the sum over cells is the sum over values.
-        whole = F.sum(F.col("aim") * F.col("tokens") / F.col("own")).over(everything)
-        cells = cells.withColumn(f"{m}_aim", F.col("aim") / whole).drop("own", "aim")
-    cells = cells.withColumn("weight", F.col("tokens") / F.sum("tokens").over(everything))
+        aims = materialize(cells.groupBy(m).agg(F.sum("tokens").alias("own")).select(m, aim.cast("double").alias("aim")))
+        whole = aims.agg(F.sum("aim")).first()[0] or 1.0
+        factors[m] = aims.select(m, (F.col("aim") / whole).alias("aim"), F.lit(1.0).alias("factor"))
+
+    def weighed(others: list[str]) -> DataFrame:
+        out = cells.withColumn("weight", F.col("tokens"))
+        for m in others:
+            out = out.join(factors[m].select(m, "factor"), m).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+        return out
+
     for _ in range(rounds):
         for m in margins:
-            now = F.sum("weight").over(Window.partitionBy(m))
-            cells = cells.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(f"{m}_aim") / now).otherwise(0.0))
-    return cells.drop(*[f"{m}_aim" for m in margins])
+            now = weighed([x for x in margins if x != m]).groupBy(m).agg(F.sum("weight").alias("now"))
+            factor = F.when(F.col("now") > 0, F.col("aim") / F.col("now")).otherwise(0.0)
+            factors[m] = materialize(factors[m].join(now, m).select(
+                m, "aim", factor.alias("factor")))
+    return weighed(margins), {m: factors[m].select(m, "aim") for m in margins}
 
 
 def sample_scale(raked: DataFrame, keep: float | None) -> float:
@@ -98,8 +113,19 @@ def sample_scale(raked: DataFrame, keep: float | None) -> float:
     return 1 / steps[-1].least
 
 
+def _distance(rates: DataFrame, aims: dict[str, DataFrame]) -> tuple[float, dict[str, float]]:
+    """The share of tokens that is kept, and for each margin the share of the sample in wrong values."""
+    kept = F.sum(F.col("tokens") * F.col("probability"))
+    share, whole = rates.agg(kept / F.sum("tokens"), kept).first()
+    off = {}
+    for m, aim in aims.items():
+        wrong = F.sum(F.abs(F.col("kept") / (whole or 1.0) - F.col("aim"))) / 2
+        off[m] = rates.groupBy(m).agg(kept.alias("kept")).join(aim, m).agg(wrong).first()[0] or 0.0
+    return share or 0.0, off
+
+
 def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, text_col: str = "text", id_col: str = "doc_id",
-                  flatten: float = 0.8, keep: float | None = None, min_share: float = 0.001, rounds: int = 5) -> DataFrame:
+                  flatten: float = 0.8, keep: float | None = None, rounds: int = 5) -> DataFrame:
     """Add topic, tokens, probability and selected to every document.
 
     ``targets`` gives shares by value for ``source``, ``lang`` or ``topic``. ``keep`` is the share of tokens to keep, of those with
@@ -108,17 +134,14 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     names = {"source": "mix_source", "lang": "mix_lang", "topic": "topic"}
     docs = _margins(docs.drop("topic", "tokens", "probability", "selected"), text_col)
     cells = materialize(docs.groupBy(*names.values()).agg(F.sum(F.greatest("tokens", F.lit(1))).cast("double").alias("tokens")))
-    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
-    for m in ("mix_source", "mix_lang"):
-        # At most 1 / min_share values pass, so this table may be broadcast at any size of the corpus.
-        large = materialize(cells.groupBy(m).agg(F.sum("tokens").alias("n")).where(F.col("n") >= min_share * total)
-                            .select(m, F.col(m).alias("value")))
-        pooled = F.coalesce("value", F.lit("(small)"))
-        cells, docs = (x.join(F.broadcast(large), m, "left").withColumn(m, pooled).drop("value") for x in (cells, docs))
-    cells = cells.groupBy(*names.values()).agg(F.sum("tokens").alias("tokens")).coalesce(1)
-    raked = materialize(rake(cells, {names[k]: v for k, v in (targets or {}).items()}, flatten, rounds))
+    raked, aims = rake(cells, {names[k]: v for k, v in (targets or {}).items()}, flatten, rounds)
+    raked = materialize(raked)
     scale = sample_scale(raked, KEEP if keep is None and not targets else keep)
-    probability = F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * scale)
-    rates = materialize(raked.withColumn("probability", probability).drop("weight", "tokens"))
+    rates = raked.withColumn("probability", F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * scale))
+    if LOG.isEnabledFor(logging.INFO):
+        share, off = _distance(rates, aims)
+        LOG.info("%.1f%% of the tokens are kept; in wrong values: %s", 100 * share,
+                 ", ".join(f"{k} {100 * off[m]:.2f}%" for k, m in names.items()))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), id_col, text_col), 11) / F.lit(float(1 << 53))
-    return docs.join(rates, list(names.values())).withColumn("selected", draw < F.col("probability")).drop("mix_source", "mix_lang")
+    return (docs.join(rates.drop("weight", "tokens"), list(names.values())).withColumn("selected", draw < F.col("probability"))
+            .drop("mix_source", "mix_lang"))

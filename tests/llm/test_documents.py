@@ -46,6 +46,15 @@ def test_a_rare_combination_leaves_the_sample_large(spark):
     assert mix_documents(docs, even).agg(kept).first()[0] > 0.8
 
 
+def test_small_sources_have_targets_of_their_own(spark):
+    rows = [(i, "word " * 20, "en", "large") for i in range(6000)] + [(6000 + i, "word " * 20, "en", f"small{i}") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    out = mix_documents(docs, {"source": {"large": 0.5, "small0": 0.3, "small1": 0.2}})
+    kept = {r.source: r.kept for r in out.groupBy("source").agg(F.sum("probability").alias("kept")).collect()}
+    whole = sum(kept.values())
+    assert abs(kept["small0"] / whole - 0.3) < 1e-3 and abs(kept["small1"] / whole - 0.2) < 1e-3 and kept["small2"] == 0
+
+
 def test_shards_are_even_and_gapless(spark, odd_docs, no_docs):
     rows = [(i, ("copy " * 30) if i % 3 == 0 else f"text {i // 2} " * (i % 40)) for i in range(4000)]  # a third are copies
     docs = spark.createDataFrame(rows, "doc_id long, text string")
