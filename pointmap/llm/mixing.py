@@ -18,6 +18,7 @@ their fate, and an empty table gives no rows. All columns are kept, except those
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +56,12 @@ def _margins(docs: DataFrame, text_col: str) -> DataFrame:
     return with_topic(docs, text).withColumn("tokens", F.when(text == "", 0).otherwise(breaks).cast("long"))
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float]], flatten: float, rounds: int) -> tuple[DataFrame, dict[str, DataFrame]]:
+def rake(cells: DataFrame, targets: dict[str, dict[str, float]], flatten: float, tolerance: float,
+         max_rounds: int) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Add ``weight`` to ``cells`` (margin columns, tokens): token weights that meet the target share of every value.
 
-    Also returns a table for each margin with the ``aim`` of its values.
+    Rounds end when no margin has more than ``tolerance`` of the tokens in wrong values, or when they no longer help because
+    the targets contradict each other. Also returns a table for each margin with the ``aim`` of its values.
     """
     margins = [c for c in cells.columns if c != "tokens"]
     factors = {}
@@ -77,12 +80,20 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], flatten: float,
             out = out.join(factors[m].select(m, "factor"), m).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
         return out
 
-    for _ in range(rounds):
+    before = float("inf")
+    for _ in range(max_rounds):
         for m in margins:
             now = weighed([x for x in margins if x != m]).groupBy(m).agg(F.sum("weight").alias("now"))
             factor = F.when(F.col("now") > 0, F.col("aim") / F.col("now")).otherwise(0.0)
             factors[m] = materialize(factors[m].join(now, m).select(
-                m, "aim", factor.alias("factor")))
+                m, "aim", factor.alias("factor"), (F.abs(F.col("factor") * F.col("now") - F.col("aim")) / 2).alias("off")))
+        sums = reduce(DataFrame.unionByName, [factors[m].agg(F.sum("off").alias("off")) for m in margins])
+        off = max(r.off or 0.0 for r in sums.collect())
+        if off <= tolerance or off > 0.99 * before:
+            break
+        before = off
+    if off > tolerance:
+        LOG.warning("the targets cannot all be met: %.2f%% of the tokens stay in wrong values", 100 * off)
     return weighed(margins), {m: factors[m].select(m, "aim") for m in margins}
 
 
@@ -125,7 +136,7 @@ def _distance(rates: DataFrame, aims: dict[str, DataFrame]) -> tuple[float, dict
 
 
 def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, text_col: str = "text", id_col: str = "doc_id",
-                  flatten: float = 0.8, keep: float | None = None, rounds: int = 5) -> DataFrame:
+                  flatten: float = 0.8, keep: float | None = None, tolerance: float = 0.001, max_rounds: int = 100) -> DataFrame:
     """Add topic, tokens, probability and selected to every document.
 
     ``targets`` gives shares by value for ``source``, ``lang`` or ``topic``. ``keep`` is the share of tokens to keep, of those with
@@ -134,7 +145,7 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     names = {"source": "mix_source", "lang": "mix_lang", "topic": "topic"}
     docs = _margins(docs.drop("topic", "tokens", "probability", "selected"), text_col)
     cells = materialize(docs.groupBy(*names.values()).agg(F.sum(F.greatest("tokens", F.lit(1))).cast("double").alias("tokens")))
-    raked, aims = rake(cells, {names[k]: v for k, v in (targets or {}).items()}, flatten, rounds)
+    raked, aims = rake(cells, {names[k]: v for k, v in (targets or {}).items()}, flatten, tolerance, max_rounds)
     raked = materialize(raked)
     scale = sample_scale(raked, KEEP if keep is None and not targets else keep)
     rates = raked.withColumn("probability", F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * scale))

@@ -55,6 +55,15 @@ def test_small_sources_have_targets_of_their_own(spark):
     assert abs(kept["small0"] / whole - 0.3) < 1e-3 and abs(kept["small1"] / whole - 0.2) < 1e-3 and kept["small2"] == 0
 
 
+def test_raking_goes_on_until_all_shares_are_met(spark):
+    # Nine in ten documents of a source are in one language.
+    rows = [(i, "word " * 20, "en" if (i % 10 > 0) == (i % 3 > 0) else "de", "a" if i % 3 else "b") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    out = mix_documents(docs, {"lang": {"en": 0.3, "de": 0.7}, "source": {"a": 0.6, "b": 0.4}})
+    shares = out.agg(*[F.sum(F.when(c, F.col("probability"))) / F.sum("probability") for c in (F.col("lang") == "en", F.col("source") == "a")]).first()
+    assert abs(shares[0] - 0.3) < 0.002 and abs(shares[1] - 0.6) < 0.002
+
+
 def test_shards_are_even_and_gapless(spark, odd_docs, no_docs):
     rows = [(i, ("copy " * 30) if i % 3 == 0 else f"text {i // 2} " * (i % 40)) for i in range(4000)]  # a third are copies
     docs = spark.createDataFrame(rows, "doc_id long, text string")
