@@ -7,7 +7,8 @@ e-mail address identifies its owner. The corpus tells how much a term discloses:
     disclosure(term, entity) = PMI(term, entity) / information(entity)
                              = log(N * n(term, entity) / (n(term) * n(entity))) / log(N / n(entity))
 
-with document counts over the whole corpus. It is 1 when the term never occurs without the entity.
+with document counts over the whole corpus, in which repeated texts count once; term and entity may stand anywhere in a
+document. It is 1 when the term never occurs without the entity.
 Terms at or above the threshold are marked in every document that holds them, beside the entity or not.
 
 Nulls: a null text is empty and has no spans. Repeated rows each get the same spans. An empty table gives
@@ -16,6 +17,8 @@ no rows. Columns of the input are kept; an input column named like an added one
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,34 +103,48 @@ def _terms(text: Column) -> Column:
 def revealing_terms(rows: DataFrame, threshold: float = 0.9, min_contexts: int = 3, reach: int = 80) -> DataFrame:
     """Terms that disclose an identifier, with the documents that hold them.
 
-    ``rows`` has row_key, text and spans. A pair of term and entity counts once it stands together in
-    ``min_contexts`` different contexts (``reach`` characters on either side), so copies of one document are
-    no evidence. Returns row_key and term.
+    ``rows`` has row_key, text and spans. A pair of term and entity counts once its documents have the entity in
+    ``min_contexts`` different contexts (``reach`` characters on either side), so copies of one document are no evidence. A
+    document adds the contexts that hold the term, or else one. Returns row_key and term.
     """
-    seen = rows.select("row_key", "text", F.explode("spans").alias("s"))
+    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    seen = rows.select("text_key", "text", F.explode("spans").alias("s"))
     before = F.substring(F.col("text"), F.greatest(F.col("s.start") - reach, F.lit(0)) + 1,
                          F.least(F.col("s.start"), F.lit(reach)))
     context = F.concat(before, F.lit(" \n "), F.substring(F.col("text"), F.col("s.end") + 1, F.lit(reach)))
-    seen = materialize(seen.select("row_key", F.lower("s.value").alias("entity"), context.alias("context")))
-    near = seen.select("row_key", "entity", F.xxhash64("context").alias("context_id"), F.explode(_terms(F.col("context"))).alias("term"))
-    pairs = (near.groupBy("entity", "term")
-             .agg(F.count_distinct("context_id").alias("n_contexts"), F.count_distinct("row_key").alias("n_both"))
-             .where(F.col("n_contexts") >= min_contexts))
-    entities = seen.groupBy("entity").agg(F.count_distinct("row_key").alias("n_entity"))
-    beside = near.groupBy("term").agg(F.count_distinct("row_key").alias("n_near"))
-    n_rows = F.lit(float(rows.count()))
+    seen = materialize(seen.select("text_key", F.lower("s.value").alias("entity"), context.alias("context")))
+    seen = seen.withColumn("context_id", F.xxhash64("context"))
+    entities = materialize(seen.groupBy("entity")
+                           .agg(F.count_distinct("context_id").alias("n_contexts"), F.count_distinct("text_key").alias("n_entity"))
+                           .where(F.col("n_contexts") >= min_contexts).drop("n_contexts"))
+    seen = seen.join(entities, "entity")
+    holding = materialize(seen.groupBy("text_key", "entity", "n_entity").agg(F.min("context_id").alias("one_context")))
+    n_texts = float(rows.select("text_key").distinct().count())
 
     def tells(n_term: str) -> Column:
-        information = F.log(n_rows / F.col("n_entity"))
-        return (information > 0) & (F.log(n_rows * F.col("n_both") / (F.col(n_term) * F.col("n_entity"))) >= threshold * information)
-
-    # A term is in at least the documents that have it beside an identifier, so most common words go before any count.
-    pairs = materialize(pairs.join(entities, "entity").join(beside, "term").where(tells("n_near")))
-    holders = materialize(rows.select("row_key", F.explode(_terms(F.col("text"))).alias("term"))
+        information = F.log(F.lit(n_texts) / F.col("n_entity"))
+        return (information > 0) & (F.log(n_texts * F.col("n_both") / (F.col(n_term) * F.col("n_entity"))) >= threshold * information)
+
+    # A term in more texts than this tells nothing of the entity, even if it is in all of the entity's texts. It is in at
+    # least the texts that have it and an identifier, so most common words go before they are paired.
+    most = F.col("n_entity") * F.pow(F.lit(n_texts) / F.col("n_entity"), F.lit(1 - threshold)) + 1
+    texts = holding.groupBy("text_key").agg(F.max(most).alias("most"))
+    words = materialize(rows.join(texts, "text_key")
+                        .select("text_key", "most", F.explode(_terms(_replaced(F.col("text"), F.col("spans"), lambda _: F.lit(" ")))).alias("term"))
+                        .distinct())
+    rare = words.groupBy("term").agg(F.count("*").alias("n_near"), F.max("most").alias("most")).where("n_near <= most").drop("most")
+    beside = (seen.select("text_key", "entity", "context_id", F.explode(_terms(F.col("context"))).alias("term"))
+              .groupBy("text_key", "entity", "term").agg(F.collect_set("context_id").alias("contexts")))
+    both = (words.drop("most").join(rare, "term").join(holding, "text_key").join(beside, ["text_key", "entity", "term"], "left")
+            .withColumn("context_id", F.explode(F.coalesce("contexts", F.array("one_context")))))
+    pairs = materialize(both.groupBy("entity", "term", "n_entity", "n_near")
+                        .agg(F.count_distinct("context_id").alias("n_contexts"), F.count_distinct("text_key").alias("n_both"))
+                        .where((F.col("n_contexts") >= min_contexts) & tells("n_near")))
+    holders = materialize(rows.select("row_key", "text_key", F.explode(_terms(F.col("text"))).alias("term"))
                           .join(pairs.select("term").distinct(), "term").distinct())
-    counts = holders.groupBy("term").agg(F.count("*").alias("n_term"))
+    counts = holders.groupBy("term").agg(F.count_distinct("text_key").alias("n_term"))
     telling = pairs.join(counts, "term").where(tells("n_term"))
-    return holders.join(telling.select("term").distinct(), "term")
+    return holders.select("row_key", "term").join(telling.select("term").distinct(), "term")
 
 
 def _term_spans(text: Column, terms: Column, known: Column) -> Column:
@@ -152,20 +169,24 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return marked.withColumn("spans", spans).drop("row_key", "terms")
 
 
-def sanitized(text: Column, spans: Column) -> Column:
-    """``text`` with every span generalised to the name of its kind, such as ``[EMAIL]``."""
-    names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-
+def _replaced(text: Column, spans: Column, put: Callable[[Column], Column]) -> Column:
+    """``text`` with ``put(span)`` in place of every span."""
     def step(acc: Column, s: Column) -> Column:
         gap = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        put = F.struct(s["end"].alias("at"), F.concat(acc["out"], gap, F.get(names, s["kind_no"])).alias("out"))
+        after = F.struct(s["end"].alias("at"), F.concat(acc["out"], gap, put(s)).alias("out"))
         inside = F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out"))
-        return F.when(s["start"] >= acc["at"], put).otherwise(inside)
+        return F.when(s["start"] >= acc["at"], after).otherwise(inside)
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     return F.aggregate(spans, begin, step, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
 
 
+def sanitized(text: Column, spans: Column) -> Column:
+    """``text`` with every span generalised to the name of its kind, such as ``[EMAIL]``."""
+    names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
+    return _replaced(text, spans, lambda s: F.get(names, s["kind_no"]))
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text, ``kind:start:end`` joined by commas."""
     names = F.array(*[F.lit(k) for k in KINDS])

@@ -39,6 +39,16 @@ def test_terms_beside_one_address_are_marked_everywhere(spark):
     assert out[10].clean == "note 3 meeting [EMAIL]"
 
 
+def test_terms_far_from_the_address_are_marked(spark):
+    # Made-up notes: "bluefin" shares every text with one address but stands far from it; "redfin" is only in copies of one text.
+    far = "meeting " * 15
+    texts = [f"bluefin {far} note {i} ann@x.org" for i in range(6)] + [f"redfin {far} eve@x.org"] * 6 + [f"{far} note {i} bob{i}@x.org" for i in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = F.filter("spans", lambda s: s["kind_no"] == pii.KINDS.index("term"))["value"]
+    out = {r.doc_id: r.terms for r in pii.find_personal_data(df).select("doc_id", terms.alias("terms")).collect()}
+    assert all(out[i] == (["bluefin"] if i < 6 else []) for i in out)
+
+
 def test_odd_rows(odd_docs, no_docs):
     out = pii.find_personal_data(odd_docs)
     assert out.count() == odd_docs.count() and set(out.columns) == set(odd_docs.columns)
