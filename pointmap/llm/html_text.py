@@ -5,7 +5,8 @@ usually hold boilerplate score far below. One linear scan finds the contiguous r
 article: dense text between menus, adverts and footers. Each score is the logarithm of how much likelier the token is
 inside an article than outside, counted on pages that mark their article with an ``article`` or ``main``
 element. The run then grows to the element that holds it and over neighbouring blocks, so short headings and last lines
-stay; blocks inside boilerplate elements go.
+stay; blocks inside boilerplate elements go. Elements that hold the page's main article are no boilerplate, whatever they are
+called, and neither are those that only say what they stand beside, such as "with-sidebar".
 
 Pages without html (null or empty) or without an article have the text "". Repeated pages get equal texts, any length is
 read whole, unclosed and misplaced tags are tolerated, and all columns of the input are kept.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log
 
@@ -41,6 +42,8 @@ BOILERPLATE = {"nav", "navigation", "navbar", "menu", "footer", "aside", "sideba
                "login", "search", "widget"}
 ARTICLE = {"article", "main"}
 HOLDERS = ARTICLE | {"div", "section"}
+#: In a class like "has-sidebar" the words after these name another element.
+BESIDE = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]+[a-z_-]+")
 FAR_BELOW = -2.0
 
 
@@ -49,7 +52,7 @@ def _names(tag: str, attributes: str) -> list[str]:
     names = [] if tag in GENERIC else [tag]
     if attributes:
         for value in NAMES.findall(attributes):
-            own = [x for x in re.split(r"[^a-z]+", value.lower()) if x]
+            own = [x for x in re.split(r"[^a-z]+", BESIDE.sub(" ", value.lower())) if x]
             # "post-header" holds a heading, "site-header" a menu.
             names += own if "site" in own or len(own) == 1 else [x for x in own if x != "header"]
     return names
@@ -62,10 +65,15 @@ def blocks(page: str, weights: dict[str, float]) -> tuple[list[tuple], list[tupl
     around it. The context is the lowest weight of all open elements. A holding element is its first block, the block
     after its last, and whether it is an article.
     """
-    stack: list[tuple[str, int, float, bool, frozenset[str]]] = [("", 0, 0.0, False, frozenset())]
+    # Of every element: its parent, tag, names, first block, and whether an article holds it or it is one.
+    nodes: list[tuple[int, str, list[str], int, bool]] = [(0, "", [], 0, False)]
+    stack = [0]
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where in the stack each tag is open
     parts: list[str] = []
-    found: list[tuple] = []
+    found: list[tuple[str, int, int]] = []
     holders: list[tuple[int, int, bool]] = []
+    articles: list[tuple[bool, int, int, int]] = []
+    ends = [0]  # characters up to each block
     tags = at = 0
 
     def close() -> None:
@@ -73,14 +81,19 @@ def blocks(page: str, weights: dict[str, float]) -> tuple[list[tuple], list[tupl
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            found.append((text, tags, *stack[-1][2:]))
+            found.append((text, tags, stack[-1]))
+            ends.append(ends[-1] + len(text))
             tags = 0
 
     def leave(depth: int) -> None:
-        for tag, first, *_ in reversed(stack[depth:]):
+        while len(stack) > depth:
+            node = stack.pop()
+            _, tag, _, first, _ = nodes[node]
+            places[tag].pop()
             if tag in HOLDERS and first < len(found):
                 holders.append((first, len(found), tag in ARTICLE))
-        del stack[depth:]
+                if tag in ARTICLE:
+                    articles.append((tag == "main", ends[-1] - ends[first], -node, node))
 
     while True:
         m = TOKEN.search(page, at)
@@ -104,21 +117,32 @@ def blocks(page: str, weights: dict[str, float]) -> tuple[list[tuple], list[tupl
         if tag in VOID:
             continue
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0) if len(stack) < 2000 or tag in BLOCK else 0
-            if depth:
-                leave(depth)
+            if places[tag] and (len(stack) < 2000 or tag in BLOCK):
+                leave(places[tag][-1])
             continue
-        if tag in BLOCK and stack[-1][0] == "p":  # a paragraph ends where the next block begins
-            stack.pop()
-        _, _, low, within, around = stack[-1]
-        names = _names(tag, m[3])
-        if tag == "header" and within:  # an article's own heading
-            names = []
-        low = min([low, *(weights.get(n, FAR_BELOW * 2 if n in BOILERPLATE else 0.0) for n in names)])
-        stack.append((tag, len(found), low, within or tag in ARTICLE, around.union(names) if names else around))
+        if tag in BLOCK and nodes[stack[-1]][1] == "p":  # a paragraph ends where the next block begins
+            leave(len(stack) - 1)
+        within = nodes[stack[-1]][4]
+        names = [] if tag == "header" and within else _names(tag, m[3])  # an article's own heading
+        places[tag].append(len(stack))
+        nodes.append((stack[-1], tag, names, len(found), within or tag in ARTICLE))
+        stack.append(len(nodes) - 1)
     close()
     leave(1)
-    return found, holders
+
+    article = node = max(articles)[-1] if articles else 0
+    outer = set()
+    while node:
+        outer.add(node)
+        node = nodes[node][0]
+    context: list[tuple[float, bool, frozenset[str]]] = [(0.0, False, frozenset())]
+    for node, (parent, tag, names, _, within) in enumerate(nodes[1:], 1):
+        low, _, around = context[parent]
+        if node in outer or tag in ("html", "body"):
+            names = [n for n in names if n not in BOILERPLATE]
+        low = min([0.0 if node == article else low, *(weights.get(n, FAR_BELOW * 2 if n in BOILERPLATE else 0.0) for n in names)])
+        context.append((low, within, around.union(names) if names else around))
+    return [(text, n, *context[node]) for text, n, node in found], holders
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:

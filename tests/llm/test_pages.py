@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from pointmap.llm.html_text import extract_text, fit_weights
+from pointmap.llm.html_text import extract_text, fit_weights, main_text
 from pointmap.llm.warc import read_records, write_archives
 
 MANY = "some words of an article " * 12
@@ -26,6 +26,14 @@ def test_main_text(spark):
     assert fit_weights(df.where("false"))["#word"] > 0
 
 
+def test_names_of_outer_elements_leave_the_article():
+    weights = {"#word": 1.0, "#tag": -1.0}
+    for page in (f"<body class='has-sidebar'><p>{MANY}</p></body>", f"<div class='content with-sidebar'><p>{MANY}</p></div>",
+                 f"<body class='search widget'><div id=sidebar-layout><article><p>{MANY}</p></article><div class=sidebar>Links</div></div></body>",
+                 f"<form id=search><main><p>{MANY}</p></main></form><aside><article>Another one</article></aside>"):
+        assert main_text(page, weights) == MANY.strip()
+
+
 def test_archives_read_back(spark):
     pages = [(3, "http://a/%20é x", MANY), (1, None, MANY), (2, "u", "short"), (5, "u", "short"), (4, "u", None), (6, "u", "z" * 3_000_000), (6, "u", "z" * 3_000_000)]
     df = spark.createDataFrame(pages, "id long, url string, body string")
