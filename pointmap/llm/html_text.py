@@ -117,7 +117,7 @@ def blocks(page: str, weights: dict[str, float]) -> tuple[list[tuple], list[tupl
         if tag in VOID:
             continue
         if m[1]:
-            if places[tag] and (len(stack) < 2000 or tag in BLOCK):
+            if places[tag]:
                 leave(places[tag][-1])
             continue
         if tag in BLOCK and nodes[stack[-1]][1] == "p":  # a paragraph ends where the next block begins

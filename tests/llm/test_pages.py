@@ -34,6 +34,12 @@ def test_names_of_outer_elements_leave_the_article():
         assert main_text(page, weights) == MANY.strip()
 
 
+def test_inline_elements_close_at_any_depth():
+    weights = {"#word": 1.0, "#tag": -1.0}
+    page = "<ul>" + "<li>one item of a list" * 3000 + f"<span class=share>Share</span><p>{MANY}</p>"
+    assert main_text(page, weights).endswith(MANY.strip())
+
+
 def test_archives_read_back(spark):
     pages = [(3, "http://a/%20é x", MANY), (1, None, MANY), (2, "u", "short"), (5, "u", "short"), (4, "u", None), (6, "u", "z" * 3_000_000), (6, "u", "z" * 3_000_000)]
     df = spark.createDataFrame(pages, "id long, url string, body string")
