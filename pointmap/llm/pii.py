@@ -36,6 +36,8 @@ KINDS = [*PATTERNS, "term"]
 #: A document without this character has no span of the kind.
 NEEDS = {"email": "@", "phone": "+"}
 SPANS = "array<struct<start:int,kind_no:int,end:int,value:string>>"
+#: So many of the most common words are sent to every task.
+COMMON = 10_000
 LETTER = r"[\p{L}\p{M}\p{N}_]"
 
 
@@ -120,31 +122,32 @@ def revealing_terms(rows: DataFrame, threshold: float = 0.9, min_contexts: int =
     seen = seen.join(entities, "entity")
     holding = materialize(seen.groupBy("text_key", "entity", "n_entity").agg(F.min("context_id").alias("one_context")))
     n_texts = float(rows.select("text_key").distinct().count())
-
-    def tells(n_term: str) -> Column:
-        information = F.log(F.lit(n_texts) / F.col("n_entity"))
-        return (information > 0) & (F.log(n_texts * F.col("n_both") / (F.col(n_term) * F.col("n_entity"))) >= threshold * information)
-
-    # A term in more texts than this tells nothing of the entity, even if it is in all of the entity's texts. It is in at
-    # least the texts that have it and an identifier, so most common words go before they are paired.
+    # A term in more texts than this tells nothing of the entity, even if it is in all of the entity's texts.
     most = F.col("n_entity") * F.pow(F.lit(n_texts) / F.col("n_entity"), F.lit(1 - threshold)) + 1
-    texts = holding.groupBy("text_key").agg(F.max(most).alias("most"))
-    words = materialize(rows.join(texts, "text_key")
-                        .select("text_key", "most", F.explode(_terms(_replaced(F.col("text"), F.col("spans"), lambda _: F.lit(" ")))).alias("term"))
-                        .distinct())
-    rare = words.groupBy("term").agg(F.count("*").alias("n_near"), F.max("most").alias("most")).where("n_near <= most").drop("most")
+    limit = holding.agg(F.max(most)).first()[0] or 0.0
+    counts = materialize(rows.select("text_key", "text").where(F.lit(limit > 0)).dropDuplicates(["text_key"])
+                         .select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")))
+    rare = counts.where(F.col("n_term") <= limit)
+    # Most words of a text are among the most common ones, which go before any words are dealt out.
+    common = F.broadcast(materialize(counts.where(F.col("n_term") > limit).orderBy(F.desc("n_term")).limit(COMMON).select("term")))
+
+    def words(key: str, text: Column, among: DataFrame) -> DataFrame:
+        return among.select(key, F.explode(_terms(text)).alias("term")).join(common, "term", "left_anti")
+
+    outside = _replaced(F.col("text"), F.col("spans"), lambda _: F.lit(" "))
+    near = (words("text_key", outside, rows.where(F.size("spans") > 0)).distinct().join(rare, "term")
+            .join(holding, "text_key").where(F.col("n_term") <= most))
     beside = (seen.select("text_key", "entity", "context_id", F.explode(_terms(F.col("context"))).alias("term"))
-              .groupBy("text_key", "entity", "term").agg(F.collect_set("context_id").alias("contexts")))
-    both = (words.drop("most").join(rare, "term").join(holding, "text_key").join(beside, ["text_key", "entity", "term"], "left")
+              .join(common, "term", "left_anti").groupBy("text_key", "entity", "term").agg(F.collect_set("context_id").alias("contexts")))
+    both = (near.join(beside, ["text_key", "entity", "term"], "left")
             .withColumn("context_id", F.explode(F.coalesce("contexts", F.array("one_context")))))
-    pairs = materialize(both.groupBy("entity", "term", "n_entity", "n_near")
-                        .agg(F.count_distinct("context_id").alias("n_contexts"), F.count_distinct("text_key").alias("n_both"))
-                        .where((F.col("n_contexts") >= min_contexts) & tells("n_near")))
-    holders = materialize(rows.select("row_key", "text_key", F.explode(_terms(F.col("text"))).alias("term"))
-                          .join(pairs.select("term").distinct(), "term").distinct())
-    counts = holders.groupBy("term").agg(F.count_distinct("text_key").alias("n_term"))
-    telling = pairs.join(counts, "term").where(tells("n_term"))
-    return holders.select("row_key", "term").join(telling.select("term").distinct(), "term")
+    information = F.log(F.lit(n_texts) / F.col("n_entity"))
+    shared = F.log(n_texts * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
+    telling = materialize(both.groupBy("entity", "term", "n_entity", "n_term")
+                          .agg(F.count_distinct("context_id").alias("n_contexts"), F.count_distinct("text_key").alias("n_both"))
+                          .where((F.col("n_contexts") >= min_contexts) & (information > 0) & (shared >= threshold * information))
+                          .select("term").distinct())
+    return words("row_key", F.col("text"), rows).join(telling, "term").distinct()
 
 
 def _term_spans(text: Column, terms: Column, known: Column) -> Column:
