@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointmap.llm import decontaminate, html_text, mixing, pii, sharding, simhash, toxicity, warc
+from pointmap.llm.divergence import WordingAudit
+from pointmap.llm.infill import fill_in_middle, restore_text
+from pointmap.llm.vector_search import PermutationIndex, usable_vectors
 from pointmap.session import table
 
 
@@ -83,3 +86,26 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.shard_documents(docs.select(
         "doc_id", sharding.document_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"), "text"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of a language: how far its wording is from each other source, and the terms that set it apart."""
+    audit = WordingAudit(table(spark, data_dir, "documents"))
+    parts = {"pair": audit.distances(), "term": audit.distinctive_terms()}
+    pair, term = (found.select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank") for part, found in parts.items())
+    return pair.unionByName(term)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every 20th one, by inner product."""
+    vectors = usable_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    found = PermutationIndex(vectors).search(vectors.where("id % 20 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: where it was cut, with digests of the example and of the text restored from it."""
+    made = fill_in_middle(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return made.select("doc_id", F.col("units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+                       F.col("middle_units").alias("middle_chars"), F.sha2("example", 256).alias("output_sha256"),
+                       F.sha2(restore_text(F.col("example"), F.col("form")), 256).alias("restored_sha256"))
