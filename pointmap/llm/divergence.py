@@ -28,6 +28,8 @@ from pointmap.session import materialize
 LETTERS = np.full(256, 32, np.uint8)
 LETTERS[[*range(97, 123), *range(128, 256)]] = [*range(97, 123), *range(128, 256)]
 LETTERS[65:91] = range(97, 123)
+#: Bytes of text counted at once.
+BLOCK_BYTES = 16 << 20
 #: Terms in one tile, groups in one strip, and the side of a leaf.
 TILE_TERMS = 1024
 STRIP_GROUPS = 256
@@ -42,17 +44,26 @@ def term_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
-            for data, offsets in text_blocks(batch.column(2)):
+            group = pa.StructArray.from_arrays(batch.columns[:2], names=["lang", "source"])
+            group_no = pc.binary_join_element_wise(*batch.columns[:2], "\0").dictionary_encode().indices.to_numpy()
+            for data, offsets in text_blocks(batch.column(2), BLOCK_BYTES):
                 n = len(offsets) - 1
                 texts = pa.LargeStringArray.from_buffers(n, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(LETTERS[data]))
                 words = pc.split_pattern(texts, " ")
                 row = np.repeat(np.arange(first, first + n), words.value_lengths().to_numpy())
-                found = pa.table({"row": row, "term": words.flatten()}).filter(pc.field("term") != "")
-                found = found.group_by(["row", "term"]).aggregate([([], "count_all")])
-                found = pa.table({"lang": batch.column(0).take(found["row"]), "source": batch.column(1).take(found["row"]),
-                                  "term": found["term"], "n": found["count_all"]})
-                found = found.group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ("n", "count")])
-                yield from found.rename_columns(schema.names).cast(schema).combine_chunks().to_batches()
+                words = words.flatten().dictionary_encode()
+                size = len(words.dictionary)
+                # One number for each pair of a document and a term, then one for each pair of a group and a term.
+                pairs, times = np.unique(row * size + words.indices.to_numpy(), return_counts=True)
+                keys = group_no[pairs // size].astype(np.int64) * size + pairs % size
+                order = np.argsort(keys, kind="stable")
+                starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+                one = pairs[order][starts]
+                if len(starts):
+                    own, term = group.take(pa.array(one // size)), words.dictionary.take(pa.array(one % size))
+                    found = pa.table([own.field("lang"), own.field("source"), term, np.add.reduceat(times[order], starts),
+                                      np.diff(starts, append=len(keys))], schema.names)
+                    yield from found.filter(pc.field("term") != "").cast(schema).combine_chunks().to_batches()
                 first += n
 
     schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])

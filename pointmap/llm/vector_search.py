@@ -2,7 +2,7 @@
 
 A vector is described by the order in which it sees a fixed set of pivots, its nearest first. The index is a table with
 one row per shard of vectors; each row holds an inverted file for every pivot, listing the vectors that have the pivot among their nearest
-and at which place. A query adds up, over its own nearest pivots, how far apart the places are (the footrule distance). The closest
+and at which place. Queries are compared with all vectors by how far apart the places are, summed over the pivots (the footrule distance). The closest
 ``share`` of every shard by that measure is then ranked by exact inner product.
 
 Every row is indexed; only the pivots come from a sample of bounded size. Each pair of a shard and a block of queries is a
@@ -24,9 +24,12 @@ from pyspark.sql.window import Window
 
 from pointmap.session import materialize
 
-#: Components held by one shard, and queries in one block: what a task keeps in memory.
+#: Components and vectors held by one shard at most, and queries in one block: what a task keeps in memory.
 SHARD_VALUES = 1 << 20
+SHARD_ROWS = 1 << 14
 QUERY_BLOCK = 1024
+#: Places are told apart in steps of so many.
+STEP = 32
 SHARD_SCHEMA = "shard int, ids array<long>, vectors array<double>, pivot_start array<long>, members array<int>, places array<short>"
 FOUND_SCHEMA = "query_id long, id long, score double"
 
@@ -76,10 +79,10 @@ class PermutationIndex:
         squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
         size = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(F.sqrt(squares))).first()
         self.width = size[1] or 1
-        sample = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(4 * pivots).select("vector").distinct().orderBy(
-            F.xxhash64("vector")).limit(pivots).toArrow()
+        chosen = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 20)) <= (1 << 20) * 4 * pivots / max(1, size[0])
+        sample = vectors.where(chosen).groupBy("vector").agg(F.min(F.xxhash64("id", F.lit(seed))).alias("draw")).orderBy("draw").limit(pivots).toArrow()
         self.order = PivotOrder(_matrix(sample["vector"], self.width), size[2] or 1.0, depth)
-        self.shard_count = max(1, -(-size[0] * self.width // SHARD_VALUES))
+        self.shard_count = max(1, -(-size[0] * self.width // SHARD_VALUES), -(-size[0] // SHARD_ROWS))
         shard = F.pmod(F.xxhash64("id"), F.lit(self.shard_count)).cast("int")
         self.shards = materialize(vectors.withColumn("shard", shard).groupBy("shard").applyInArrow(self._post(), SHARD_SCHEMA))
 
@@ -119,13 +122,19 @@ class PermutationIndex:
             if queries.num_rows and shards.num_rows:
                 shard = {name: shards[name].combine_chunks().flatten().to_numpy() for name in shards.column_names if name not in ("shard", "block")}
                 ids, vectors = shard["ids"], shard["vectors"].reshape(-1, width)
-                places = _unpacked(shard, len(ids), len(order.pivots), order.depth)
-                asked = _matrix(queries["vector"], width)
-                budget = min(len(ids), max(int(len(ids) * share), 4 * k) + 1)
-                for query, vector, near in zip(queries["id"].to_pylist(), asked, order.nearest(asked, query=True), strict=True):
-                    close = _closest(places, near, budget)
+                asked, n = _matrix(queries["vector"], width), len(ids)
+                near = order.nearest(asked, query=True)
+                depth = near.shape[1]
+                codes = place_codes(np.repeat(np.arange(len(asked)), depth), near.ravel(), np.tile(np.arange(depth), len(asked)),
+                                    (len(asked), len(order.pivots)), depth)
+                pivot = np.repeat(np.arange(len(order.pivots)), np.diff(shard["pivot_start"]))
+                agreement = codes @ place_codes(shard["members"], pivot, shard["places"], (n, len(order.pivots)), depth).T
+                budget = min(n, max(int(n * share), 4 * k) + 1)
+                for query, vector, own in zip(queries["id"].to_pylist(), asked, agreement.astype(np.int64), strict=True):
+                    # Equally close vectors stand in order of their ids.
+                    close = np.argpartition(np.arange(n) - own * n, budget - 1)[:budget]
                     close = close[ids[close] != query]
-                    scores = (vectors[close] * vector).sum(axis=1)
+                    scores = np.einsum("ij,j->i", vectors[close], vector)
                     best = np.lexsort((ids[close], -scores))[:k]
                     out.append((np.full(len(best), query), ids[close][best], scores[best]))
             columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
@@ -134,21 +143,15 @@ class PermutationIndex:
         return rank
 
 
-def _unpacked(shard: dict[str, np.ndarray], n: int, pivots: int, depth: int) -> np.ndarray:
-    """Place of every pivot for every vector; ``depth`` where it is not among the nearest."""
-    places = np.full((pivots, n), depth, np.int16)
-    places[np.repeat(np.arange(pivots), np.diff(shard["pivot_start"])), shard["members"]] = shard["places"]
-    return places
+def place_codes(rows: np.ndarray, pivots: np.ndarray, places: np.ndarray, shape: tuple[int, int], depth: int) -> np.ndarray:
+    """One row of zeros and ones for each vector, so that products of rows give their footrule distance.
 
-
-def _closest(places: np.ndarray, near: np.ndarray, budget: int) -> np.ndarray:
-    """Members with the smallest footrule distance to a query that sees the pivots ``near``, smaller ids first among equals.
-
-    A pivot that only one of the two sees counts as standing at the end of the other's list.
+    Counted from the end of the list, a pivot's place is c (0 where it is not listed), and the vector has a one for every step
+    below c. The product of two rows then sums up min(c, c') over all pivots, in steps. All lists are equally long, so
+    the distance, the sum of ``|c - c'|``, is a constant less twice that sum.
     """
-    n, depth = places.shape[1], len(near)
-    listed = places[near]
-    apart = np.abs(listed - np.arange(depth, dtype=np.int16)[:, None]).sum(axis=0, dtype=np.int64)
-    only_theirs = depth * (depth + 1) // 2 - (depth - listed).sum(axis=0, dtype=np.int64)
-    key = (apart + only_theirs) * n + np.arange(n)
-    return np.arange(n) if budget >= n else np.argpartition(key, budget)[:budget]
+    codes = np.zeros((*shape, -(-depth // STEP)), np.float32)
+    for step in range(codes.shape[2]):
+        above = depth - places > step * STEP
+        codes[rows[above], pivots[above], step] = 1
+    return codes.reshape(shape[0], -1)
