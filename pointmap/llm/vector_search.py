@@ -1,7 +1,7 @@
 """Nearest neighbours through a permutation index.
 
 A vector is described by the order in which it sees a fixed set of pivots, its nearest first. The index is a table with
-one row per shard of vectors; each row holds an inverted file for every pivot, listing the vectors that have the pivot among their nearest
+one row per shard of vectors, copies kept once; each row holds an inverted file for every pivot, listing the vectors that have the pivot among their nearest
 and at which place. Queries are compared with all vectors by how far apart the places are, summed over the pivots (the footrule distance). The closest
 ``share`` of every shard by that measure is then ranked by exact inner product.
 
@@ -29,8 +29,8 @@ SHARD_VALUES = 1 << 20
 SHARD_ROWS = 1 << 14
 QUERY_BLOCK = 1024
 #: Places are told apart in steps of so many.
-STEP = 32
-SHARD_SCHEMA = "shard int, ids array<long>, vectors array<double>, pivot_start array<long>, members array<int>, places array<short>"
+STEP = 64
+SHARD_SCHEMA = "shard int, ids array<long>, id_start array<long>, vectors array<double>, pivot_start array<long>, members array<int>, places array<short>"
 FOUND_SCHEMA = "query_id long, id long, score double"
 
 
@@ -75,7 +75,7 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 class PermutationIndex:
     """Inverted files of pivots over all vectors of a table (id, vector), as made by ``usable_vectors``."""
 
-    def __init__(self, vectors: DataFrame, pivots: int = 256, depth: int = 128, seed: int = 42) -> None:
+    def __init__(self, vectors: DataFrame, pivots: int = 256, depth: int = 256, seed: int = 42) -> None:
         squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
         size = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(F.sqrt(squares))).first()
         self.width = size[1] or 1
@@ -91,15 +91,14 @@ class PermutationIndex:
         order, width = self.order, self.width
 
         def post(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("id")
-            vectors = _matrix(rows["vector"], width)
+            vectors, owner = np.unique(_matrix(rows["vector"], width), axis=0, return_inverse=True)
+            by_vector = np.lexsort((rows["id"].to_numpy(), owner))
             near = order.nearest(vectors)
             by_pivot = np.argsort(near.ravel(), kind="stable")
-            ends = np.cumsum(np.bincount(near.ravel(), minlength=len(order.pivots)))
-            lists = [rows["id"].to_numpy(), vectors.ravel(), np.concatenate([[0], ends]), (by_pivot // near.shape[1]).astype(np.int32),
-                     (by_pivot % near.shape[1]).astype(np.int16)]
-            names = ["ids", "vectors", "pivot_start", "members", "places"]
-            return pa.table({"shard": rows["shard"][:1], **{n: pa.array([values]) for n, values in zip(names, lists, strict=True)}})
+            lists = {"ids": rows["id"].to_numpy()[by_vector], "id_start": _starts(owner, len(vectors)), "vectors": vectors.ravel(),
+                     "pivot_start": _starts(near.ravel(), len(order.pivots)), "members": (by_pivot // near.shape[1]).astype(np.int32),
+                     "places": (by_pivot % near.shape[1]).astype(np.int16)}
+            return pa.table({"shard": rows["shard"][:1], **{name: pa.array([values]) for name, values in lists.items()}})
 
         return post
 
@@ -121,8 +120,8 @@ class PermutationIndex:
             out = []
             if queries.num_rows and shards.num_rows:
                 shard = {name: shards[name].combine_chunks().flatten().to_numpy() for name in shards.column_names if name not in ("shard", "block")}
-                ids, vectors = shard["ids"], shard["vectors"].reshape(-1, width)
-                asked, n = _matrix(queries["vector"], width), len(ids)
+                ids, first, vectors = shard["ids"], shard["id_start"], shard["vectors"].reshape(-1, width)
+                asked, n = _matrix(queries["vector"], width), len(vectors)
                 near = order.nearest(asked, query=True)
                 depth = near.shape[1]
                 codes = place_codes(np.repeat(np.arange(len(asked)), depth), near.ravel(), np.tile(np.arange(depth), len(asked)),
@@ -131,18 +130,26 @@ class PermutationIndex:
                 agreement = codes @ place_codes(shard["members"], pivot, shard["places"], (n, len(order.pivots)), depth).T
                 budget = min(n, max(int(n * share), 4 * k) + 1)
                 for query, vector, own in zip(queries["id"].to_pylist(), asked, agreement.astype(np.int64), strict=True):
-                    # Equally close vectors stand in order of their ids.
                     close = np.argpartition(np.arange(n) - own * n, budget - 1)[:budget]
-                    close = close[ids[close] != query]
                     scores = np.einsum("ij,j->i", vectors[close], vector)
-                    best = np.lexsort((ids[close], -scores))[:k]
-                    out.append((np.full(len(best), query), ids[close][best], scores[best]))
+                    best = np.lexsort((ids[first[close]], -scores))[:k + 1]
+                    # Copies of these vectors share their score.
+                    owned = [ids[first[v]:first[v + 1]][:k + 1] for v in close[best]]
+                    found, scores = np.concatenate(owned), np.repeat(scores[best], [len(o) for o in owned])
+                    best = np.lexsort((found, -scores))
+                    best = best[found[best] != query][:k]
+                    out.append((np.full(len(best), query), found[best], scores[best]))
             columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
             return pa.table(dict(zip(("query_id", "id", "score"), columns, strict=True)))
 
         return rank
 
 
+def _starts(numbers: np.ndarray, n: int) -> np.ndarray:
+    """Where the entries of each of ``n`` numbers start once they are sorted, and the end."""
+    return np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=n))])
+
+
 def place_codes(rows: np.ndarray, pivots: np.ndarray, places: np.ndarray, shape: tuple[int, int], depth: int) -> np.ndarray:
     """One row of zeros and ones for each vector, so that products of rows give their footrule distance.
 
