@@ -209,33 +209,73 @@ def _neighbour_label_accuracy(pos, labels):
     return np.mean([labels[i] == labels[nn[i]] for i in range(len(labels))])
 
 
-@pytest.mark.parametrize("block_size", [10000, 100])
-def test_umap_layout_separates_clusters(spark, block_size):
+@pytest.mark.parametrize("block_rows", [10000, 60])
+def test_umap_layout_separates_clusters(spark, block_rows):
     m, rows = _clusters(spark)
     knn = knn_ops.knn_graph(m, 14, cell_size=50)
     g = graph_ops.umap_fuzzy_graph(knn, 15)
     start = layout_ops.umap_start(g, m, 2, iterations=20)
-    lay = layout_ops.umap_layout(m, g, start, 2, 0.1, 42, n_epochs=200, block_size=block_size, rounds=4)
-    got = {r.row_id: r.y for r in lay.collect()}
+    runs = [layout_ops.umap_layout(m, g, start, 2, 0.1, 42, n_epochs=200, block_rows=block_rows, rounds=8).collect() for _ in range(2)]
+    got, again = ({r.row_id: r.y for r in run} for run in runs)
     pos = np.array([got[r[0]] for r in rows])
     assert np.isfinite(pos).all()
     assert _neighbour_label_accuracy(pos, [r[2] for r in rows]) >= 0.95
-    again = {r.row_id: r.y for r in layout_ops.umap_layout(m, g, start, 2, 0.1, 42, n_epochs=200,
-                                                            block_size=block_size, rounds=4).collect()}
     assert all(np.allclose(got[k], again[k]) for k in got)
 
 
-@pytest.mark.parametrize("block_size", [10000, 100])
-def test_tsne_layout_separates_clusters(spark, block_size):
+def _divergence(y, p):
+    q = 1 / (1 + ((y[:, None] - y[None]) ** 2).sum(-1))
+    np.fill_diagonal(q, 0)
+    q /= q.sum()
+    return (p[p > 0] * np.log(p[p > 0] / q[p > 0])).sum()
+
+
+def _exact_tsne(p, steps=1000, exaggerated=250):
+    """Plain gradient steps over all pairs."""
+    n = len(p)
+    y = np.random.default_rng(0).normal(0, 1e-4, (n, 2))
+    step, gains = np.zeros_like(y), np.ones_like(y)
+    for t in range(steps):
+        early = t < exaggerated
+        apart = y[:, None] - y[None]
+        u = 1 / (1 + (apart ** 2).sum(-1))
+        np.fill_diagonal(u, 0)
+        grad = 4 * (((12 if early else 1) * p - u / u.sum()) * u)[:, :, None] * apart
+        grad = grad.sum(1)
+        gains = np.maximum(np.where(np.sign(grad) == np.sign(step), gains * 0.8, gains + 0.2), 0.01)
+        step = (0.5 if early else 0.8) * step - max(n / 48, 50) * gains * grad
+        y = y + step
+    return y
+
+
+@pytest.mark.parametrize("block_rows", [10000, 60])
+def test_tsne_layout_is_as_good_as_exact_steps(spark, block_rows):
     m, rows = _clusters(spark)
-    n = len(rows)
     knn = knn_ops.knn_graph(m, 31, cell_size=50)
-    aff = graph_ops.tsne_affinities(knn, n, perplexity=10)
-    lay = layout_ops.tsne_layout(m, aff, 2, 42, n_iter=300, exaggeration_steps=100, block_size=block_size, rounds=3)
+    aff = graph_ops.tsne_affinities(knn, len(rows), perplexity=10).persist()
+    lay = layout_ops.tsne_layout(m, aff, 2, 42, rounds=25, steps=40, block_rows=block_rows)
     got = {r.row_id: r.y for r in lay.collect()}
     pos = np.array([got[r[0]] for r in rows])
-    assert np.isfinite(pos).all()
     assert _neighbour_label_accuracy(pos, [r[2] for r in rows]) >= 0.95
+    place = {r[0]: i for i, r in enumerate(rows)}
+    p = np.zeros((len(rows), len(rows)))
+    for r in aff.collect():
+        p[place[r.src], place[r.dst]] = r.p
+    assert _divergence(pos, p) <= 1.1 * _divergence(_exact_tsne(p), p)
+
+
+def test_layout_of_very_few_rows(spark):
+    m = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(3)], "row_id long, features array<double>")
+    aff = graph_ops.tsne_affinities(knn_ops.knn_graph(m, 2), 3, perplexity=1.5)
+    found = layout_ops.tsne_layout(m, aff, 2, 42, rounds=2).collect()
+    assert len(found) == 3 and np.isfinite([r.y for r in found]).all()
+
+
+def test_large_groups_are_dealt_to_several_blocks():
+    centres = np.array([[0.0], [5.0], [1.0], [9.0]])
+    split = layout_ops.split_groups(centres, np.array([10, 250, 20, 30]), 100)
+    assert split[1][1] == 3 and split[0] == split[2]
+    assert len({first + i for first, count in split for i in range(count)}) == max(first + count for first, count in split)
 
 
 def test_knn_approximate_always_fills_k(spark):
