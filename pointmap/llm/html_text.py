@@ -1,12 +1,11 @@
 """Main text of web pages by the maximum-scoring run of words and tags.
 
-A page is a sequence of words and tags. Words score above zero and tags below, and words inside elements that
-usually hold boilerplate score far below. One linear scan finds the contiguous run with the highest sum, which is the
-article: dense text between menus, adverts and footers. Each score is the logarithm of how much likelier the token is
-inside an article than outside, counted on pages that mark their article with an ``article`` or ``main``
-element. The run then grows to the element that holds it and over neighbouring blocks, so short headings and last lines
-stay; blocks inside boilerplate elements go. Elements that hold the page's main article are no boilerplate, whatever they are
-called, and neither are those that only say what they stand beside, such as "with-sidebar".
+A page is a sequence of words and tags. Words score above zero and tags below: a little for tags that articles are made of, such as
+paragraphs and headings, and a lot for those of menus and link lists. One linear scan finds the contiguous run with the
+highest sum, and that run is the article. Each score is the logarithm of how much likelier the token is inside an
+article than outside, counted on pages that mark their article with an ``article`` or ``main`` element. Where the page marks one, the run
+ends at its borders. Blocks inside elements named as boilerplate take no part. Elements that hold the page's main article are no boilerplate,
+whatever they are called, and neither are those that only say what they stand beside, such as "with-sidebar".
 
 Pages without html (null or empty) or without an article have the text "". Repeated pages get equal texts, any length is
 read whole, unclosed and misplaced tags are tolerated, and all columns of the input are kept.
@@ -41,7 +40,10 @@ BOILERPLATE = {"nav", "navigation", "navbar", "menu", "footer", "aside", "sideba
                "breadcrumb", "breadcrumbs", "pagination", "share", "social", "related", "comment", "comments", "disqus", "reply", "respond",
                "login", "search", "widget"}
 ARTICLE = {"article", "main"}
-HOLDERS = ARTICLE | {"div", "section"}
+#: Tags that articles are made of; they cost little before any page was seen.
+FLOWING = ARTICLE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "code", "figure", "figcaption", "b", "i", "em", "strong", "u", "br",
+                     "sub", "sup", "q", "cite", "img"}
+LEAST = -0.02
 #: In a class like "has-sidebar" the words after these name another element.
 BESIDE = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]+[a-z_-]+")
 FAR_BELOW = -2.0
@@ -58,23 +60,24 @@ def _names(tag: str, attributes: str) -> list[str]:
     return names
 
 
-def blocks(page: str, weights: dict[str, float]) -> tuple[list[tuple], list[tuple[int, int, bool]]]:
-    """Blocks of text in page order, and the elements that hold them.
+def blocks(page: str, weights: dict[str, float]) -> tuple[list[tuple], list[tuple[int, int]]]:
+    """Blocks of text in page order, and the articles that hold them.
 
-    A block is its text, the tags since the last block, the context, whether an article holds it, and the names
-    around it. The context is the lowest weight of all open elements. A holding element is its first block, the block
-    after its last, and whether it is an article.
+    A block is its text, the tags opened since the last block, the context, whether an article holds it, and the names
+    around it. The context is the lowest weight of all open elements. An article is its first block and the block
+    after its last.
     """
     # Of every element: its parent, tag, names, first block, and whether an article holds it or it is one.
     nodes: list[tuple[int, str, list[str], int, bool]] = [(0, "", [], 0, False)]
     stack = [0]
     places: defaultdict[str, list[int]] = defaultdict(list)  # where in the stack each tag is open
     parts: list[str] = []
-    found: list[tuple[str, int, int]] = []
-    holders: list[tuple[int, int, bool]] = []
+    found: list[tuple[str, list[str], int]] = []
+    marked: list[tuple[int, int]] = []
     articles: list[tuple[bool, int, int, int]] = []
     ends = [0]  # characters up to each block
-    tags = at = 0
+    tags: list[str] = []
+    at = 0
 
     def close() -> None:
         nonlocal tags
@@ -83,17 +86,16 @@ def blocks(page: str, weights: dict[str, float]) -> tuple[list[tuple], list[tupl
         if text:
             found.append((text, tags, stack[-1]))
             ends.append(ends[-1] + len(text))
-            tags = 0
+            tags = []
 
     def leave(depth: int) -> None:
         while len(stack) > depth:
             node = stack.pop()
             _, tag, _, first, _ = nodes[node]
             places[tag].pop()
-            if tag in HOLDERS and first < len(found):
-                holders.append((first, len(found), tag in ARTICLE))
-                if tag in ARTICLE:
-                    articles.append((tag == "main", ends[-1] - ends[first], -node, node))
+            if tag in ARTICLE and first < len(found):
+                marked.append((first, len(found)))
+                articles.append((tag == "main", ends[-1] - ends[first], -node, node))
 
     while True:
         m = TOKEN.search(page, at)
@@ -113,7 +115,8 @@ def blocks(page: str, weights: dict[str, float]) -> tuple[list[tuple], list[tupl
             close()
         elif tag in SPACE:
             parts.append(" ")
-        tags += 1
+        if not m[1]:
+            tags.append(tag)
         if tag in VOID:
             continue
         if m[1]:
@@ -142,29 +145,28 @@ def blocks(page: str, weights: dict[str, float]) -> tuple[list[tuple], list[tupl
             names = [n for n in names if n not in BOILERPLATE]
         low = min([0.0 if node == article else low, *(weights.get(n, FAR_BELOW * 2 if n in BOILERPLATE else 0.0) for n in names)])
         context.append((low, within, around.union(names) if names else around))
-    return [(text, n, *context[node]) for text, n, node in found], holders
+    return [(text, opened, *context[node]) for text, opened, node in found], marked
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The article of one page: its blocks joined by an empty line."""
-    found, holders = blocks(page, weights)
-    word, tag = weights["#word"], weights["#tag"]
-    scores = [(len(text.split()) * (word + low) + n * tag) if low > FAR_BELOW else -1e3 + n * tag for text, n, low, *_ in found]
-    best, begin, end, total, start = float("-inf"), 0, 0, 0.0, 0
+    found, marked = blocks(page, weights)
+    word, other = weights["#word"], weights["#tag"]
+    kept = [low > FAR_BELOW for _, _, low, *_ in found]
+    scores = [len(text.split()) * (word + low) + sum(weights.get(f"<{tag}", LEAST if tag in FLOWING else other) for tag in tags) if keep else 0.0
+              for keep, (text, tags, low, *_) in zip(kept, found, strict=True)]
+    best, begin, end, total, start = 0.0, 0, 0, 0.0, 0
     for i, score in enumerate(scores):
         if total <= 0:
             total, start = 0.0, i
         total += score
         if total > best:
             best, begin, end = total, start, i + 1
-    kept = [low > FAR_BELOW for _, _, low, *_ in found]
-    around = [(not article, last - first, first, last) for first, last, article in holders if first <= begin and end <= last]
-    if around:  # the innermost article, else the innermost other element
-        *_, begin, end = min(around)
-    while begin > 0 and kept[begin - 1]:
-        begin -= 1
-    while end < len(found) and kept[end]:
-        end += 1
+    # Of the articles with at least half of the run's score, the smallest one.
+    borders = [(last - first, max(first, begin), min(last, end)) for first, last in marked if first < end and begin < last]
+    borders = [b for b in borders if 2 * sum(scores[b[1]:b[2]]) >= best]
+    if borders:
+        _, begin, end = min(borders)
     return "\n\n".join(found[i][0] for i in range(begin, end) if kept[i])
 
 
@@ -184,7 +186,9 @@ def fit_weights(pages: DataFrame, html_col: str = "html", max_pages: int = 5000,
                     continue
                 for text, tags, _, within, around in blocks(page, {})[0]:
                     n = len(text.split())
-                    seen[within].update({"#word": n, "#tag": tags} | dict.fromkeys(around, n))
+                    seen[within].update({"#word": n, "#tag": len(tags)} | dict.fromkeys(around, n))
+                    if not BOILERPLATE.intersection(around):  # such a block is left out for its name, whatever its tags are
+                        seen[within].update(f"<{tag}" for tag in tags)
         names = sorted(seen[True].keys() | seen[False].keys())
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([seen[True][n] for n in names], pa.int64()),
                                           pa.array([seen[False][n] for n in names], pa.int64())], names=["name", "inside", "outside"])
@@ -197,7 +201,11 @@ def fit_weights(pages: DataFrame, html_col: str = "html", max_pages: int = 5000,
     weights = {"#word": max(0.1, likelier), "#tag": min(-0.1, log(
         (tags_in + 10) / (words_in + tags_in + 100) * (words_out + tags_out + 100) / (tags_out + 50)))}
     for name, (inside, outside) in rows.items():
-        if inside + outside >= 100 and not (name in BOILERPLATE and inside > outside):
+        if name.startswith("<"):
+            tokens = (words_out + tags_out + 100) / (words_in + tags_in + 100)
+            if inside + outside >= 20:
+                weights[name] = min(LEAST, log((inside + 1) / (outside + 1) * tokens))
+        elif inside + outside >= 100 and not (name in BOILERPLATE and inside > outside):
             weights[name] = log((inside + 1) / (words_in + 1) * (words_out + 1) / (outside + 1))
     return weights
 

@@ -34,6 +34,19 @@ def test_names_of_outer_elements_leave_the_article():
         assert main_text(page, weights) == MANY.strip()
 
 
+def test_scores_set_the_borders():
+    """Menus and footers without a telling name, beside an article and in a page that marks none."""
+    weights = {"#word": 0.3, "#tag": -2.0}
+    links = "<a href=/a>Home</a> <a href=/b>News</a> <a href=/c>All topics</a>"
+    marked = f"<div class=toplinks>{links}</div><article><h1>Title</h1><p>{MANY}</p><p>End</p></article><div class=legal>All rights are ours</div>"
+    assert main_text(marked, weights) == f"Title\n\n{MANY.strip()}\n\nEnd"
+    plain = f"<div>{links}</div><h1>Title</h1><p>{MANY}</p><p>End</p><div><ul><li>{links}<li>{links}</ul></div>"
+    assert main_text(plain, weights) == f"Title\n\n{MANY.strip()}\n\nEnd"
+    assert main_text(plain, weights | {"#tag": -0.01}).startswith("Home News")
+    assert main_text(plain, weights | {"<h1": -9.0}) == f"{MANY.strip()}\n\nEnd"
+    assert main_text(marked, weights | {"<p": -9.0}) == f"Title\n\n{MANY.strip()}"
+
+
 def test_inline_elements_close_at_any_depth():
     weights = {"#word": 1.0, "#tag": -1.0}
     page = "<ul>" + "<li>one item of a list" * 3000 + f"<span class=share>Share</span><p>{MANY}</p>"
