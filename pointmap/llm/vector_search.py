@@ -29,7 +29,7 @@ SHARD_VALUES = 1 << 20
 SHARD_ROWS = 1 << 14
 QUERY_BLOCK = 1024
 #: Places are told apart in steps of so many.
-STEP = 64
+STEP = 40
 SHARD_SCHEMA = "shard int, ids array<long>, id_start array<long>, vectors array<double>, pivot_start array<long>, members array<int>, places array<short>"
 FOUND_SCHEMA = "query_id long, id long, score double"
 
@@ -75,7 +75,7 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 class PermutationIndex:
     """Inverted files of pivots over all vectors of a table (id, vector), as made by ``usable_vectors``."""
 
-    def __init__(self, vectors: DataFrame, pivots: int = 256, depth: int = 256, seed: int = 42) -> None:
+    def __init__(self, vectors: DataFrame, pivots: int = 256, depth: int = 160, seed: int = 42) -> None:
         squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
         size = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(F.sqrt(squares))).first()
         self.width = size[1] or 1
@@ -129,8 +129,8 @@ class PermutationIndex:
                 pivot = np.repeat(np.arange(len(order.pivots)), np.diff(shard["pivot_start"]))
                 agreement = codes @ place_codes(shard["members"], pivot, shard["places"], (n, len(order.pivots)), depth).T
                 budget = min(n, max(int(n * share), 4 * k) + 1)
-                for query, vector, own in zip(queries["id"].to_pylist(), asked, agreement.astype(np.int64), strict=True):
-                    close = np.argpartition(np.arange(n) - own * n, budget - 1)[:budget]
+                for query, vector, own in zip(queries["id"].to_pylist(), asked, agreement, strict=True):
+                    close = np.argpartition(np.arange(n) - own.astype(np.int64) * n, budget - 1)[:budget]
                     scores = np.einsum("ij,j->i", vectors[close], vector)
                     best = np.lexsort((ids[first[close]], -scores))[:k + 1]
                     # Copies of these vectors share their score.
