@@ -184,9 +184,9 @@ def find_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text", w
 
     Added: n_words; hits, the word ranges inside any occurring window; n_hit, the words in them; item_ids, the
     items with an occurring window; near_item_ids, the items whose ``particular`` rarest words stand within the item's
-    length plus ``slack`` words of each other.
+    length plus ``slack`` words of each other. Items without an id are listed under an empty one.
     """
-    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null").distinct()
+    items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text is not null").distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = max(1, -(-size // part_bytes))
     found = []

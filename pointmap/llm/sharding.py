@@ -81,15 +81,16 @@ def find_borders(rows: DataFrame, parts: int, tolerance: float, probes: int = 32
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text", tolerance: float = 0.01,
-                    rows_per_part: int = 1_000_000) -> DataFrame:
+                    rows_per_part: int = 1_000_000, bytes_per_part: int = 32 << 20) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot``, the place in the shard counted from 0 without gaps.
 
-    Shards of more than ``rows_per_part`` rows are cut into parts, so that no task orders a whole shard.
+    Shards of more than ``rows_per_part`` rows or ``bytes_per_part`` bytes are cut into parts, so that no task orders a whole shard.
     """
     docs = docs.drop("shard", "slot", "part")
     key = _key(F.col(id_col), F.col(text_col))
     rows = materialize(docs.select(key.alias("key"), document_size(F.col(text_col)).alias("size")))
-    per_shard = max(1, -(-rows.count() // (shards * rows_per_part)))
+    count, size = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    per_shard = max(1, -(-count // (shards * rows_per_part)), -(-size // (shards * bytes_per_part)))
     borders = find_borders(rows, shards * per_shard, tolerance)
 
     @F.arrow_udf("int")

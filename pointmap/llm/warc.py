@@ -114,10 +114,10 @@ def _ranges(rows: Iterator[dict], gap: int, most: int) -> Iterator[list[dict]]:
         yield run
 
 
-def read_records(index: DataFrame, with_payload: bool = True, gap: int = 1 << 16, most: int = 8 << 20) -> DataFrame:
+def read_records(index: DataFrame, with_payload: bool = True, gap: int = 1 << 16, most: int = 8 << 20, task_bytes: int = 8 << 20) -> DataFrame:
     """Read the records that ``index`` lists; ranges at most ``gap`` bytes apart share a read of up to ``most`` bytes.
 
-    A response's digest is computed from the payload read, a revisit's is the one of the record that it refers to.
+    A task reads about ``task_bytes`` of the archives, however short the index is. A response's digest is computed from the payload read, a revisit's is the one of the record that it refers to.
     """
     schema = RECORD + (", payload binary" if with_payload else "")
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
@@ -139,5 +139,6 @@ def read_records(index: DataFrame, with_payload: bool = True, gap: int = 1 << 16
                             "payload": payload})
             yield pa.RecordBatch.from_pylist(out, pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in schema.split(", ")]))
 
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 1) // task_bytes)
+    places = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, schema)

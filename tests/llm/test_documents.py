@@ -84,3 +84,19 @@ def test_fingerprints_add_up(spark, odd_docs):
     assert tuple(row) == (True, True, True, 1.0, True, False)
     prints = [r[0] for r in odd_docs.orderBy("doc_id").select(fp.as_hex(fp.fingerprint(F.col("text")))).collect()]
     assert prints[0] == prints[1] and prints[2] == prints[3] == prints[4] and len(set(prints)) == 4
+
+
+def test_items_without_an_id(spark):
+    passage = "ten words that both sides share and nobody else has here"
+    docs = spark.createDataFrame([(1, f"{passage} and so on"), (2, "other words")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage), ("b", passage), (None, None)], "item_id string, text string")
+    found = {r.doc_id: (r.n_hit, r.item_ids) for r in find_test_items(docs, items).collect()}
+    assert found == {1: (11, ["", "b"]), 2: (0, [])}
+
+
+def test_shards_cut_by_bytes(spark):
+    docs = spark.createDataFrame([(i, "x" * (i % 50)) for i in range(3000)], "doc_id long, text string")
+    placed = shard_documents(docs, 4, bytes_per_part=2000).toPandas()
+    sizes = placed.assign(size=placed["text"].str.len() + 1).groupby("shard")["size"].sum()
+    assert len(sizes) == 4 and sizes.max() - sizes.min() < 0.05 * sizes.mean()
+    assert all(sorted(own) == list(range(len(own))) for _, own in placed.groupby("shard")["slot"])
