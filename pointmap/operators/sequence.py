@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pointmap.session import materialize
+
 DEFAULT_CHUNK = 1 << 16
 
 
@@ -25,10 +27,11 @@ def join_group_facts(df: DataFrame, facts: DataFrame, group_col: str, pos_col: s
     """Inner join of long groups with ``facts`` (one row per group) on group and chunk.
 
     A join on the group alone would bring all rows of a long group to one task where ``facts`` is too large to
-    broadcast. Here the facts are copied to the group's chunks, and each chunk meets its own copy.
+    broadcast. Here the facts are copied to the group's chunks, and each chunk meets its own copy. The copies are written
+    first: Spark then knows their size before it plans the join, and leaves ``df`` where it is unless there are very many.
     """
     keyed = df.withColumn("_chunk", chunk_of(pos_col, chunk))
-    chunks = keyed.select(group_col, "_chunk").distinct().join(facts, group_col)
+    chunks = materialize(keyed.select(group_col, "_chunk").distinct().join(facts, group_col))
     return keyed.join(chunks, [group_col, "_chunk"]).drop("_chunk")
 
 

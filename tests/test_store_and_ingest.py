@@ -59,7 +59,18 @@ def test_text_of_a_file_is_never_dealt_out_by_file_alone(spark, portal):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)", plan)
     texts = [keys for columns, keys in exchanges if re.search(r"\b(line|text|fields)#", columns)]
-    assert texts and all(re.search("chunk|head#", keys) for keys in texts)
+    assert texts and all(re.search("chunk|line_no|record_no", keys) for keys in texts)
+
+
+def test_text_of_single_lines_is_dealt_out_once(spark, portal):
+    lines = spark.read.parquet(f"{portal}/file_lines.parquet")
+    whole, _ = delimited.records(lines, ",")
+    plan = whole.where("record_no > 5")._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)", plan)
+    texts = [keys for columns, keys in exchanges if re.search(r"\b(line|text)#", columns)]
+    # Both branches of the union, for records of one line and of several, read the text by line; the second gathers its lines.
+    assert len([keys for keys in texts if "line_no" in keys]) <= 2 and len(texts) <= 3
 
 
 def test_each_result_becomes_one_csv_file(spark, tmp_path):
