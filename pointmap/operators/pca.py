@@ -105,12 +105,16 @@ def fix_signs(vectors: np.ndarray) -> np.ndarray:
 
 
 def fit_pca(matrix: DataFrame, n_components=2, col: str = "features") -> PCAFit:
-    """Leading eigenpairs of the sample covariance.
+    """Leading eigenpairs of the sample covariance; see :func:`leading_components`."""
+    return leading_components(*covariance(matrix, col), n_components)
+
+
+def leading_components(cov: np.ndarray, mean: np.ndarray, n: int, n_components=2) -> PCAFit:
+    """Leading eigenpairs of the sample covariance ``cov`` of ``n`` rows.
 
     ``n_components`` is a count (limited to min(n, d)) or a fraction in (0, 1): then the fewest
     components whose cumulative variance share is strictly above it.
     """
-    cov, mean, n = covariance(matrix, col)
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     vals = np.clip(vals[order], 0.0, None)

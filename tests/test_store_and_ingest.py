@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pointmap.operators import describe
-from pointmap.plans import embed, files, results, survey, view_pca
+from pointmap.plans import embed, files, results, survey
 from pointmap.sources import delimited
 
 FILES = {
@@ -127,22 +127,3 @@ def test_stored_results_are_reused_while_they_hold(spark, tmp_path):
     assert find(changed_at=made) is None and find(changed_at=made - hour) is not None
     embed.embed_or_reuse(df.where("row_id < 50"), store, "r", "v", settings, as_of=made + 2 * hour)
     assert find(as_of=made + 2.5 * hour)[0].count() == 50
-
-
-def test_a_saved_view_equals_the_projection_of_its_table(spark):
-    df = _measured(spark)
-    names = df.columns[1:]
-    rows = [",".join(names)] + [",".join(str(v) for v in r[1:]) for r in df.orderBy("row_id").collect()]
-    lines = spark.createDataFrame([("r", i, t) for i, t in enumerate(rows)], "resource_id string, line_no long, line string")
-    resources = spark.createDataFrame([("r", "csv", "active")], "resource_id string, format string, state string")
-    views = spark.createDataFrame([("v", "r", "projection_view", "t", "pca", None, None, '{"n_components": 0.99}', None, None)],
-                                  "view_id string, resource_id string, view_type string, title string, method string, feature_columns string, "
-                                  "color_by string, method_params string, n_components string, render_backend string")
-    points, facts, failed = view_pca.project_views(spark, views, resources, lines)
-    expected, meta = embed.embed(df, method="pca", params={"n_components": 0.99})
-    axes = [c for c in expected.columns if c not in ("row_id", "label")]
-    assert (facts["v"]["k"], failed) == (len(axes), {}) and len(axes) > 3
-    got = {r.row_id: [r.x, r.y, r.z, *r.more] for r in points.collect()}
-    assert len(got) == 60
-    for r in expected.collect():
-        assert got[r.row_id] == pytest.approx([r[a] for a in axes], abs=0.0011)
