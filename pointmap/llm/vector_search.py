@@ -5,9 +5,9 @@ one row per shard of vectors, copies kept once; each row holds an inverted file
 and at which place. Queries are compared with all vectors by how far apart the places are, summed over the pivots (the footrule distance). The closest
 ``share`` of every shard by that measure is then ranked by exact inner product.
 
-Every row is indexed; only the pivots come from a sample of bounded size. Each pair of a shard and a block of queries is a
-task of its own, so neither all vectors nor all queries meet in one place. What a task does depends on the size of its
-shard alone, however large the table is.
+Every row is indexed; only the pivots come from a sample of bounded size. Each pair of a shard and a block of queries is
+worked on alone, so neither all vectors nor all queries meet in one place. A shard is copied for each block of queries, and
+is far larger than a query. Blocks are therefore as large as a task can hold, unless cores would stand idle.
 
 Vectors that are null, all zeros, or hold null or non-finite components take no part, and neither do rows without an id. Shorter vectors count
 as filled up with zeros. Of several vectors under one id, the first in order counts. Equal scores go to the smaller id. An
@@ -24,13 +24,14 @@ from pyspark.sql.window import Window
 
 from pointmap.session import materialize
 
-#: Components and vectors held by one shard at most, and queries in one block: what a task keeps in memory.
+#: Components and vectors held by one shard at most, and by one block of queries: what a task keeps in memory.
 SHARD_VALUES = 1 << 20
 SHARD_ROWS = 1 << 14
-QUERY_BLOCK = 1024
+#: Queries that a task compares with its shard at a time, and the smallest block.
+QUERIES_AT_ONCE = 1024
 #: Places are told apart in steps of so many.
 STEP = 40
-SHARD_SCHEMA = "shard int, ids array<long>, id_start array<long>, vectors array<double>, pivot_start array<long>, members array<int>, places array<short>"
+SHARD_SCHEMA = "shard int, ids array<long>, id_start array<long>, vectors array<double>, pivot_start array<long>, members array<short>, places array<short>"
 FOUND_SCHEMA = "query_id long, id long, score double"
 
 
@@ -82,10 +83,18 @@ class PermutationIndex:
         chosen = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 20)) <= (1 << 20) * 4 * pivots / max(1, size[0])
         sample = vectors.where(chosen).groupBy("vector").agg(F.min(F.xxhash64("id", F.lit(seed))).alias("draw")).orderBy("draw").limit(pivots).toArrow()
         self.order = PivotOrder(_matrix(sample["vector"], self.width), size[2] or 1.0, depth)
-        self.shard_count = max(1, -(-size[0] * self.width // SHARD_VALUES), -(-size[0] // SHARD_ROWS))
+        self.shard_count = self.parts(size[0])
         shard = F.pmod(F.xxhash64("id"), F.lit(self.shard_count)).cast("int")
         self.shards = materialize(vectors.withColumn("shard", shard).groupBy("shard").applyInArrow(self._post(), SHARD_SCHEMA))
 
+    def parts(self, rows: int) -> int:
+        """How many parts keep ``rows`` vectors within the limits of a task."""
+        return max(1, -(-rows * self.width // SHARD_VALUES), -(-rows // SHARD_ROWS))
+
+    def query_blocks(self, queries: int, cores: int) -> int:
+        """Blocks for so many queries: no more than they need, or than keep all cores busy."""
+        return max(self.parts(queries), min(-(-queries // QUERIES_AT_ONCE), -(-2 * cores // self.shard_count)))
+
     def _post(self):
         """Write the inverted files of one shard."""
         order, width = self.order, self.width
@@ -96,7 +105,7 @@ class PermutationIndex:
             near = order.nearest(vectors)
             by_pivot = np.argsort(near.ravel(), kind="stable")
             lists = {"ids": rows["id"].to_numpy()[by_vector], "id_start": _starts(owner, len(vectors)), "vectors": vectors.ravel(),
-                     "pivot_start": _starts(near.ravel(), len(order.pivots)), "members": (by_pivot // near.shape[1]).astype(np.int32),
+                     "pivot_start": _starts(near.ravel(), len(order.pivots)), "members": (by_pivot // near.shape[1]).astype(np.int16),
                      "places": (by_pivot % near.shape[1]).astype(np.int16)}
             return pa.table({"shard": rows["shard"][:1], **{name: pa.array([values]) for name, values in lists.items()}})
 
@@ -104,7 +113,7 @@ class PermutationIndex:
 
     def search(self, queries: DataFrame, k: int = 20, share: float = 0.25) -> DataFrame:
         """(query_id, rank, id, score): for each of the ``queries`` (id, vector) the ``k`` nearest vectors with another id."""
-        blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+        blocks = self.query_blocks(queries.count(), queries.sparkSession.sparkContext.defaultParallelism)
         block = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int")
         asked = queries.withColumn("block", block).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shard_count - 1))))
         shards = self.shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -121,30 +130,44 @@ class PermutationIndex:
             if queries.num_rows and shards.num_rows:
                 shard = {name: shards[name].combine_chunks().flatten().to_numpy() for name in shards.column_names if name not in ("shard", "block")}
                 ids, first, vectors = shard["ids"], shard["id_start"], shard["vectors"].reshape(-1, width)
-                asked, n = _matrix(queries["vector"], width), len(vectors)
-                near = order.nearest(asked, query=True)
-                depth = near.shape[1]
-                codes = place_codes(np.repeat(np.arange(len(asked)), depth), near.ravel(), np.tile(np.arange(depth), len(asked)),
-                                    (len(asked), len(order.pivots)), depth)
                 pivot = np.repeat(np.arange(len(order.pivots)), np.diff(shard["pivot_start"]))
-                agreement = codes @ place_codes(shard["members"], pivot, shard["places"], (n, len(order.pivots)), depth).T
-                budget = min(n, max(int(n * share), 4 * k) + 1)
-                for query, vector, own in zip(queries["id"].to_pylist(), asked, agreement, strict=True):
-                    close = np.argpartition(np.arange(n) - own.astype(np.int64) * n, budget - 1)[:budget]
-                    scores = np.einsum("ij,j->i", vectors[close], vector)
-                    best = np.lexsort((ids[first[close]], -scores))[:k + 1]
-                    # Copies of these vectors share their score.
-                    owned = [ids[first[v]:first[v + 1]][:k + 1] for v in close[best]]
-                    found, scores = np.concatenate(owned), np.repeat(scores[best], [len(o) for o in owned])
-                    best = np.lexsort((found, -scores))
-                    best = best[found[best] != query][:k]
-                    out.append((np.full(len(best), query), found[best], scores[best]))
+                codes = place_codes(shard["members"], pivot, shard["places"], (len(vectors), len(order.pivots)), order.depth)
+                for at in range(0, queries.num_rows, QUERIES_AT_ONCE):
+                    part = queries.slice(at, QUERIES_AT_ONCE)
+                    asked = _matrix(part["vector"], width)
+                    near = order.nearest(asked, query=True)
+                    depth = near.shape[1]
+                    own = place_codes(np.repeat(np.arange(len(asked)), depth), near.ravel(), np.tile(np.arange(depth), len(asked)),
+                                      (len(asked), len(order.pivots)), depth)
+                    for query, vector, agreement in zip(part["id"].to_pylist(), asked, own @ codes.T, strict=True):
+                        found, scores = _best(query, vector, agreement, ids, first, vectors, k, share)
+                        out.append((np.full(len(found), query), found, scores))
             columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
             return pa.table(dict(zip(("query_id", "id", "score"), columns, strict=True)))
 
         return rank
 
 
+def _best(query: int, vector: np.ndarray, agreement: np.ndarray, ids: np.ndarray, first: np.ndarray, vectors: np.ndarray, k: int,
+          share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the k best rows for one query, among the vectors of a shard that agree most with it."""
+    n = len(vectors)
+    budget = min(n, max(int(n * share), 4 * k) + 1)
+    apart = np.arange(n) - agreement.astype(np.int64) * n
+    close = np.flatnonzero(apart <= np.partition(apart, budget - 1)[budget - 1])
+    scores = np.einsum("ij,j->i", vectors[close], vector)
+    if budget > k + 1:
+        high = scores >= np.partition(scores, -k - 1)[-k - 1]
+        close, scores = close[high], scores[high]
+    best = np.lexsort((ids[first[close]], -scores))[:k + 1]
+    # Copies of these vectors share their score.
+    owned = [ids[first[v]:first[v + 1]][:k + 1] for v in close[best]]
+    found, scores = np.concatenate(owned), np.repeat(scores[best], [len(o) for o in owned])
+    best = np.lexsort((found, -scores))
+    best = best[found[best] != query][:k]
+    return found[best], scores[best]
+
+
 def _starts(numbers: np.ndarray, n: int) -> np.ndarray:
     """Where the entries of each of ``n`` numbers start once they are sorted, and the end."""
     return np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=n))])

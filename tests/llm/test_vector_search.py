@@ -52,3 +52,13 @@ def test_few_and_odd_vectors(spark):
         (40, 1, 20, 0.0), (40, 2, 21, 0.0), (40, 3, 22, 0.0), (40, 4, 23, 0.0)]
     none = rows.where("false")
     assert PermutationIndex(none).search(none).count() == 0
+
+
+def test_copies_of_shards_do_not_grow_with_the_square_of_the_table(spark):
+    index = PermutationIndex(usable_vectors(table_of(spark, [(1, [1.0] * 64), (2, [2.0] * 64)]), "id", "v"))
+    assert index.query_blocks(3000, 12) == 3  # a single shard still keeps several cores busy
+    copied = []
+    for n in (300_000, 600_000):
+        index.shard_count = index.parts(n)
+        copied.append(index.shard_count * index.query_blocks(n // 20, 12))
+    assert copied[0] <= 40 and copied[1] <= 80
