@@ -23,6 +23,9 @@ from pyspark.sql.types import StructType
 from pointmap.plans.catalogue import data_change_flag
 from pointmap.session import checkpoint_dir, table
 
+#: Files read together by jobs over whole tables. Every batch has costs of its own, and a batch that deletes writes the store anew.
+FILES_AT_ONCE = 1000
+
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
     jvm = spark.sparkContext._jvm

@@ -50,11 +50,11 @@ def run_moments(spark: SparkSession, path: str, schema: StructType, out: str, ch
 
 def stream_column_moments(spark: SparkSession, root: str) -> DataFrame:
     """Moments of every numeric survey column after streaming the whole table."""
-    from pointmap.streaming.changes import latest
+    from pointmap.streaming.changes import FILES_AT_ONCE, latest
     run = f"{checkpoint_dir(spark).rstrip('/')}/pointmap-moments-{uuid.uuid4().hex}"
     path = f"{root.rstrip('/')}/measurements.parquet"
     schema = spark.read.parquet(path).schema
-    run_moments(spark, path, schema, f"{run}/moments", f"{run}/stream")
+    run_moments(spark, path, schema, f"{run}/moments", f"{run}/stream", files_per_trigger=FILES_AT_ONCE)
     cols = numeric_columns(schema)
     names = spark.createDataFrame([(c,) for c in cols], "name string")
     stats = latest(spark, run, "moments")
