@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pointmap.plans.catalogue import data_change_flag
-from pointmap.session import checkpoint_dir, table
+from pointmap.session import checkpoint_dir, materialize, table
 
 #: Files read together by jobs over whole tables. Every batch has costs of its own, and a batch that deletes writes the store anew.
 FILES_AT_ONCE = 1000
@@ -77,14 +77,15 @@ def data_change_times(changes: DataFrame) -> DataFrame:
 def _apply(store: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select("resource_id", "last_change")
+        # Written once: every further use of the batch would go through the stream's state again.
+        changed = materialize(batch.select("resource_id", "last_change"))
         if changed.isEmpty():
             return
         versions = _versions(spark, f"{store}/results")
         base = max(v for v in versions if v <= batch_id) if versions else 0
         res = spark.read.parquet(f"{store}/results/v={base}")
         pts = spark.read.parquet(f"{store}/points/v={base}")
-        gone = res.join(changed, "resource_id").where(F.col("last_change") >= F.col("created_at")).select("cache_key")
+        gone = materialize(res.join(changed, "resource_id").where(F.col("last_change") >= F.col("created_at")).select("cache_key"))
         keep = res.join(gone, "cache_key", "left_anti")
         target = batch_id + 1
         keep.write.mode("overwrite").parquet(f"{store}/results/v={target}")
@@ -110,5 +111,5 @@ def invalidate_cache_on_change(spark: SparkSession, root: str) -> DataFrame:
     seed_store(table(spark, root, "cached_results"), table(spark, root, "cached_points"), store)
     changes_path = f"{root.rstrip('/')}/resource_changes.parquet"
     schema = spark.read.parquet(changes_path).schema
-    run_invalidation(spark, changes_path, schema, store, f"{run}/stream")
+    run_invalidation(spark, changes_path, schema, store, f"{run}/stream", FILES_AT_ONCE)
     return latest(spark, store, "results").select("cache_key", "resource_id", "view_id", "created_at")

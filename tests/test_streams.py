@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from folders import data_root
 from pointmap.plans.catalogue import latest_data_change
-from pointmap.session import table
+from pointmap.session import checkpoint_dir, table
 from pointmap.streaming import changes as change_stream
 from pointmap.streaming import moments as moment_stream
 
@@ -61,3 +62,21 @@ def test_invalidation_matches_event_time_rule(spark):
     assert got == {r.cache_key for r in keep.collect()}
     kept_points = change_stream.latest(spark, store, "points").select("cache_key").distinct().collect()
     assert {r.cache_key for r in kept_points} <= got
+
+
+def test_jobs_over_whole_tables_read_many_files_together(spark):
+    source, root = data_root("odd"), tempfile.mkdtemp(prefix="many-files-", dir="/tmp")
+    for name in ("cached_results", "cached_points"):
+        table(spark, source, name).write.parquet(f"{root}/{name}.parquet")
+    for name in ("resource_changes", "measurements"):
+        table(spark, source, name).repartition(5).write.parquet(f"{root}/{name}.parquet")
+    before = set(_offsets(spark))
+    change_stream.invalidate_cache_on_change(spark, root)
+    moment_stream.stream_column_moments(spark, root)
+    assert len(set(_offsets(spark)) - before) == 2
+
+
+def _offsets(spark):
+    """One file for every batch that a stream has begun."""
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    return glob.glob(f"{folder}/pointmap-*/stream/offsets/[0-9]*")
