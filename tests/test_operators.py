@@ -5,8 +5,10 @@ from __future__ import annotations
 import csv
 import io
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -286,3 +288,15 @@ def test_knn_approximate_always_fills_k(spark):
         per.setdefault(r.src, set()).add(r.dst)
     assert len(per) == len(rows)
     assert all(len(v) == 8 for v in per.values())
+
+
+def test_many_queries_of_a_small_cell_take_bounded_memory():
+    draw = np.random.default_rng(1)
+    queries, members = (pd.DataFrame({"row_id": np.arange(n) + first, "features": list(draw.normal(size=(n, 12)))}) for n, first in ((20000, 100), (60, 0)))
+    tracemalloc.start()
+    try:
+        found = knn_ops._block_topk(60)(None, queries, members)
+        assert tracemalloc.get_traced_memory()[1] < 250e6
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 20000 * 60
