@@ -127,3 +127,10 @@ def test_stored_results_are_reused_while_they_hold(spark, tmp_path):
     assert find(changed_at=made) is None and find(changed_at=made - hour) is not None
     embed.embed_or_reuse(df.where("row_id < 50"), store, "r", "v", settings, as_of=made + 2 * hour)
     assert find(as_of=made + 2.5 * hour)[0].count() == 50
+
+
+def test_a_resource_is_written_to_one_file_however_many_tasks_there_are(spark, tmp_path):
+    cells = spark.range(400).select(F.concat(F.lit("r"), F.col("id") % 5).alias("resource_id"), F.col("id").alias("record_no"), F.lit("1").alias("value"))
+    files.write_ingested(cells.repartition(8), spark.createDataFrame([], "resource_id string, reason string"), f"{tmp_path}/out")
+    assert [len(list(Path(tmp_path, f"out/tables/resource_id=r{i}").glob("*.parquet"))) for i in range(5)] == [1] * 5
+    assert spark.read.parquet(f"{tmp_path}/out/tables").count() == 400
