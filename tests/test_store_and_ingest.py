@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pointmap.operators import describe
+from pointmap.operators import describe, typeinfer
 from pointmap.plans import embed, files, results, survey
 from pointmap.sources import delimited
 
@@ -134,3 +134,19 @@ def test_a_resource_is_written_to_one_file_however_many_tasks_there_are(spark, t
     files.write_ingested(cells.repartition(8), spark.createDataFrame([], "resource_id string, reason string"), f"{tmp_path}/out")
     assert [len(list(Path(tmp_path, f"out/tables/resource_id=r{i}").glob("*.parquet"))) for i in range(5)] == [1] * 5
     assert spark.read.parquet(f"{tmp_path}/out/tables").count() == 400
+
+
+def test_profiles_count_the_values_of_columns_that_may_be_categorical(spark, tmp_path, monkeypatch):
+    """Numbers and texts that nearly all differ are not counted."""
+    rows = ["n,kind,note", *[f"{i},{'ab'[i % 2]},text {i}" for i in range(300)]]
+    lines = spark.createDataFrame([("f", i, row) for i, row in enumerate(rows)], "resource_id string, line_no long, line string")
+    counted, count = [], typeinfer.distinct_values
+
+    def spy(fields):
+        counted.extend(r.position for r in fields.select("position").distinct().collect())
+        return count(fields)
+
+    monkeypatch.setattr(typeinfer, "distinct_values", spy)
+    profile = files.profiles(lines, spark.createDataFrame([("f", "csv")], "resource_id string, format string")).collect()
+    assert [tuple(r) for r in profile] == [("f", 300, ["n"], ["kind"], 3, "ok")]
+    assert counted == [1]
